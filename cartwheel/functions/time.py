@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def ntz_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, read as UTC.
 
@@ -39,7 +42,7 @@ def ntz_as_utc_instant(col: Column) -> Column:
 
 def instant_as_utc_ntz(col: Column) -> Column:
     """The UTC wall clock of an instant, as TIMESTAMP_NTZ (adding to an NTZ value uses no zone)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _ntz_epoch())
 
 
 def lateness_micros(ingested: Column, event_time: Column) -> Column:

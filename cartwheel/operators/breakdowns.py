@@ -15,17 +15,16 @@ from cartwheel.functions import duck
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import exact_mean, money, pct, round_ratio
 
-_AMOUNT = F.col("sales_amount")
 
 
 def _sales_total():
     """Exact sum of sales_amount (nulls skipped), null when there is none."""
-    return money(F.sum(_AMOUNT))
+    return money(F.sum(F.col("sales_amount")))
 
 
 def _purchase_revenue():
     """Sum of sales_amount over exact 'purchase' rows, 0 when there is none."""
-    return money(F.coalesce(F.sum(F.when(is_purchase(F.col("event_type")), _AMOUNT)), F.lit(0)))
+    return money(F.coalesce(F.sum(F.when(is_purchase(F.col("event_type")), F.col("sales_amount"))), F.lit(0)))
 
 
 def _purchases():
@@ -125,7 +124,7 @@ def avg_sale_by_city(events: DataFrame) -> DataFrame:
     """Mean of the non-null sale amounts per city, any event type."""
     return (
         events.groupBy("city")
-        .agg(exact_mean(F.sum(_AMOUNT), F.count(_AMOUNT)).alias("avg_sales_amount"))
+        .agg(exact_mean(F.sum(F.col("sales_amount")), F.count(F.col("sales_amount"))).alias("avg_sales_amount"))
         .orderBy(F.desc("avg_sales_amount"))
     )
 
@@ -153,10 +152,10 @@ FROM user_events GROUP BY city, membership_type
 
 def revenue_by_city(events: DataFrame) -> DataFrame:
     """Total revenue per city and its share of all revenue in the table."""
-    total = events.agg(F.sum(_AMOUNT)).scalar()
+    total = events.agg(F.sum(F.col("sales_amount"))).scalar()
     return (
         events.groupBy("city")
-        .agg(F.sum(_AMOUNT).alias("revenue"))
+        .agg(F.sum(F.col("sales_amount")).alias("revenue"))
         .select(
             "city",
             money(F.col("revenue")).alias("revenue"),
@@ -183,7 +182,7 @@ def payment_method_distribution(events: DataFrame) -> DataFrame:
     """Paid purchases (non-null amount and method) per payment method."""
     return (
         events.where(
-            is_purchase(F.col("event_type")) & _AMOUNT.isNotNull() & F.col("payment_method").isNotNull()
+            is_purchase(F.col("event_type")) & F.col("sales_amount").isNotNull() & F.col("payment_method").isNotNull()
         )
         .groupBy("payment_method")
         .agg(F.count(F.lit(1)).alias("payment_method_distribution"))
@@ -200,11 +199,11 @@ GROUP BY payment_method
 
 def payment_method_revenue_share(events: DataFrame) -> DataFrame:
     """Revenue per payment method (null included) and its share of paid purchase revenue."""
-    paid = events.where(is_purchase(F.col("event_type")) & _AMOUNT.isNotNull())
-    total = paid.agg(F.sum(_AMOUNT)).scalar()
+    paid = events.where(is_purchase(F.col("event_type")) & F.col("sales_amount").isNotNull())
+    total = paid.agg(F.sum(F.col("sales_amount"))).scalar()
     return (
         paid.groupBy("payment_method")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum(_AMOUNT).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum(F.col("sales_amount")).alias("revenue"))
         .select(
             "payment_method",
             "purchases",
@@ -302,9 +301,9 @@ FROM user_events WHERE product_category IS NOT NULL AND event_time IS NOT NULL G
 
 def _product_revenue(events: DataFrame) -> DataFrame:
     return (
-        events.where(is_purchase(F.col("event_type")) & F.col("product_id").isNotNull() & _AMOUNT.isNotNull())
+        events.where(is_purchase(F.col("event_type")) & F.col("product_id").isNotNull() & F.col("sales_amount").isNotNull())
         .groupBy("product_id")
-        .agg(money(F.sum(_AMOUNT)).alias("sales"))
+        .agg(money(F.sum(F.col("sales_amount"))).alias("sales"))
     )
 
 
@@ -352,10 +351,10 @@ def top_products_per_category(events: DataFrame, k: int = 3) -> DataFrame:
             is_purchase(F.col("event_type"))
             & F.col("product_category").isNotNull()
             & F.col("product_id").isNotNull()
-            & _AMOUNT.isNotNull()
+            & F.col("sales_amount").isNotNull()
         )
         .groupBy("product_category", "product_id")
-        .agg(money(F.sum(_AMOUNT)).alias("revenue"))
+        .agg(money(F.sum(F.col("sales_amount"))).alias("revenue"))
     )
     w = Window.partitionBy("product_category").orderBy(F.desc("revenue"), F.asc("product_id"))
     return (
@@ -384,7 +383,7 @@ def product_revenue_with_catalog(events: DataFrame, catalog: DataFrame) -> DataF
     per = (
         events.where(is_purchase(F.col("event_type")) & F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum(_AMOUNT).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum(F.col("sales_amount")).alias("revenue"))
     )
     return catalog.select("product_id", "product_name", "product_category").join(per, "product_id", "left").select(
         "product_id",

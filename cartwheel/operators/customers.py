@@ -16,8 +16,6 @@ from cartwheel.functions.numeric import exact_mean, money, pct, round_ratio
 from cartwheel.functions.time import day_text, months_index
 from cartwheel.operators.ranking import equal_count_buckets
 
-_AMOUNT = F.col("sales_amount")
-_TIME = F.col("event_time")
 
 
 def monthly_arpu(events: DataFrame, keep_month: bool = False) -> DataFrame:
@@ -26,8 +24,8 @@ def monthly_arpu(events: DataFrame, keep_month: bool = False) -> DataFrame:
     Only the value is returned, as the historical report did; `keep_month`
     adds the month for callers who want to know which row is which.
     """
-    per_month = events.groupBy(day_text(_TIME, "yyyy-MM").alias("month")).agg(
-        F.sum(_AMOUNT).alias("revenue"), F.count_distinct("user_id").alias("users")
+    per_month = events.groupBy(day_text(F.col("event_time"), "yyyy-MM").alias("month")).agg(
+        F.sum(F.col("sales_amount")).alias("revenue"), F.count_distinct("user_id").alias("users")
     )
     value = exact_mean(F.col("revenue"), F.col("users")).alias("ltv_per_user")
     cols = ["month", value] if keep_month else [value]
@@ -46,8 +44,8 @@ def customer_ltv(events: DataFrame) -> DataFrame:
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            money(F.coalesce(F.sum(_AMOUNT), F.lit(0))).alias("lifetime_revenue"),
-            F.count_distinct(months_index(_TIME)).alias("active_months"),
+            money(F.coalesce(F.sum(F.col("sales_amount")), F.lit(0))).alias("lifetime_revenue"),
+            F.count_distinct(months_index(F.col("event_time"))).alias("active_months"),
         )
         .withColumn("revenue_per_active_month", exact_mean(F.col("lifetime_revenue"), F.col("active_months")))
     )
@@ -68,9 +66,9 @@ def purchaser_metrics(events: DataFrame) -> DataFrame:
         events.where(is_purchase(F.col("event_type")))
         .groupBy("user_id")
         .agg(
-            F.max(F.to_date(_TIME)).alias("last_date"),
+            F.max(F.to_date(F.col("event_time"))).alias("last_date"),
             F.count(F.lit(1)).alias("purchases"),
-            money(F.sum(_AMOUNT)).alias("spend"),
+            money(F.sum(F.col("sales_amount"))).alias("spend"),
         )
     )
 
@@ -122,9 +120,9 @@ RFM_SEGMENT_SUMMARY_SQL = _RFM_BASE_SQL + "SELECT rfm_score, count(*) AS users F
 def spend_segments(events: DataFrame, labels=SPEND_LABELS) -> DataFrame:
     """Users (null included as one) cut into equal-count terciles of total spend, best first."""
     per_user = (
-        events.where(_AMOUNT.isNotNull())
+        events.where(F.col("sales_amount").isNotNull())
         .groupBy("user_id")
-        .agg(money(F.sum(_AMOUNT)).alias("total_spent"))
+        .agg(money(F.sum(F.col("sales_amount"))).alias("total_spent"))
     )
     bucketed = equal_count_buckets(
         per_user, [F.col("total_spent").desc(), F.col("user_id").asc_nulls_first()], len(labels), "bucket"
@@ -191,12 +189,12 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.min(_TIME).alias("first_event_time"),
-            F.max(_TIME).alias("last_event_time"),
+            F.min(F.col("event_time")).alias("first_event_time"),
+            F.max(F.col("event_time")).alias("last_event_time"),
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("session_id").alias("sessions"),
             F.count_if(purchase).alias("purchases"),
-            money(F.coalesce(F.sum(F.when(purchase, _AMOUNT)), F.lit(0))).alias("revenue"),
+            money(F.coalesce(F.sum(F.when(purchase, F.col("sales_amount"))), F.lit(0))).alias("revenue"),
         )
     )
 
@@ -218,12 +216,12 @@ def ltv_prediction(events: DataFrame, horizon_months: int = 12) -> DataFrame:
     share of months the user was active between their first event and the end
     of the data. The result column is rounded half away from zero to 2 places.
     """
-    users = events.where(F.col("user_id").isNotNull() & _TIME.isNotNull())
-    data_end = users.agg(F.max(months_index(_TIME))).scalar()
+    users = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    data_end = users.agg(F.max(months_index(F.col("event_time")))).scalar()
     per_user = users.groupBy("user_id").agg(
-        money(F.coalesce(F.sum(_AMOUNT), F.lit(0))).alias("historical_revenue"),
-        F.count_distinct(months_index(_TIME)).alias("active_months"),
-        F.min(months_index(_TIME)).alias("first_month"),
+        money(F.coalesce(F.sum(F.col("sales_amount")), F.lit(0))).alias("historical_revenue"),
+        F.count_distinct(months_index(F.col("event_time"))).alias("active_months"),
+        F.min(months_index(F.col("event_time"))).alias("first_month"),
     )
     tenure = (data_end - F.col("first_month") + 1).cast("bigint")
     # expected = revenue / active * horizon * active / tenure = revenue * horizon / tenure

@@ -17,16 +17,15 @@ from cartwheel.functions.labels import FUNNEL_STAGES, age_group, is_purchase, st
 from cartwheel.functions.numeric import exact_int, pct, round_ratio
 from cartwheel.functions.time import months_index, whole_seconds_between
 
-_TYPE = F.col("event_type")
 
 
 def funnel_stage_counts(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Events (not users) per funnel stage, in stage order; absent stages have no row."""
     return (
-        events.where(_TYPE.isin(*stages))
+        events.where(F.col("event_type").isin(*stages))
         .groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("user_at_each_stage"))
-        .orderBy(stage_position(_TYPE, stages))
+        .orderBy(stage_position(F.col("event_type"), stages))
     )
 
 
@@ -44,11 +43,11 @@ def _dropoff(prev: Column, current: Column) -> Column:
 def funnel_dropoff(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Events per stage and the drop from the previous present stage, as text ('-' first)."""
     counts = funnel_stage_counts(events, stages)
-    prev = F.lag("user_at_each_stage").over(Window.orderBy(stage_position(_TYPE, stages)))
+    prev = F.lag("user_at_each_stage").over(Window.orderBy(stage_position(F.col("event_type"), stages)))
     text = _dropoff(prev, F.col("user_at_each_stage")).cast("string")
     return counts.select(
         "event_type", "user_at_each_stage", F.coalesce(text, F.lit("-")).alias("funnel_dropoff_percentage")
-    ).orderBy(stage_position(_TYPE, stages))
+    ).orderBy(stage_position(F.col("event_type"), stages))
 
 
 FUNNEL_DROPOFF_SQL = f"""
@@ -68,18 +67,18 @@ def unique_user_funnel(events: DataFrame, by: Sequence[Column] = (), stages: Seq
     them and orders at most `len(stages)` rows per segment.
     """
     counts = (
-        events.where(_TYPE.isin(*stages) & F.col("user_id").isNotNull())
-        .groupBy(*by, _TYPE)
+        events.where(F.col("event_type").isin(*stages) & F.col("user_id").isNotNull())
+        .groupBy(*by, F.col("event_type"))
         .agg(F.count_distinct("user_id").alias("users"))
     )
     seg = [F.col(n) for n in counts.columns[: len(by)]]
-    order = stage_position(_TYPE, stages)
+    order = stage_position(F.col("event_type"), stages)
     w = Window.partitionBy(*seg).orderBy(order) if seg else Window.orderBy(order)
     return counts.select(*seg, "event_type", "users", _dropoff(F.lag("users").over(w), F.col("users")).alias("dropoff_pct"))
 
 
 def funnel_unique_users(events: DataFrame) -> DataFrame:
-    return unique_user_funnel(events).orderBy(stage_position(_TYPE))
+    return unique_user_funnel(events).orderBy(stage_position(F.col("event_type")))
 
 
 def funnel_by_device(events: DataFrame) -> DataFrame:
@@ -129,8 +128,8 @@ def cohort_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> D
     users = events.where(F.col("user_id").isNotNull())
     cohorts = users.select("user_id", F.date_format("user_signup_date", "yyyy-MM").alias("cohort_month")).distinct()
     timed = F.col("event_time").isNotNull()
-    flags = users.where(timed & _TYPE.isin(*stages)).groupBy("user_id").agg(
-        *[F.max(F.when(_TYPE == s, F.lit(1))).alias(f"s{i}") for i, s in enumerate(stages)]
+    flags = users.where(timed & F.col("event_type").isin(*stages)).groupBy("user_id").agg(
+        *[F.max(F.when(F.col("event_type") == s, F.lit(1))).alias(f"s{i}") for i, s in enumerate(stages)]
     )
     joined = cohorts.join(flags, "user_id", "left")
     return joined.groupBy("cohort_month").agg(
@@ -165,14 +164,14 @@ def ordered_session_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STA
     splits a hot session's partition, and no session is gathered into one list.
     """
     base = (
-        events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull() & _TYPE.isin(*stages))
+        events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin(*stages))
         .select("session_id", "event_type", "event_time")
     )
-    reached = base.where(_TYPE == stages[0]).groupBy("session_id").agg(F.min("event_time").alias("t"))
+    reached = base.where(F.col("event_type") == stages[0]).groupBy("session_id").agg(F.min("event_time").alias("t"))
     steps = [reached]
     for stage in stages[1:]:
         candidates = (
-            base.where(_TYPE == stage)
+            base.where(F.col("event_type") == stage)
             .join(reached, "session_id")
             .where(F.col("event_time") >= F.col("t"))
         )
@@ -213,10 +212,10 @@ def cart_abandonment_daily(events: DataFrame) -> DataFrame:
         events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
-            F.min(F.when((_TYPE == "add_to_cart") & F.col("event_time").isNotNull(), F.col("event_time"))).alias(
+            F.min(F.when((F.col("event_type") == "add_to_cart") & F.col("event_time").isNotNull(), F.col("event_time"))).alias(
                 "cart_time"
             ),
-            F.count_if(is_purchase(_TYPE)).alias("purchases"),
+            F.count_if(is_purchase(F.col("event_type"))).alias("purchases"),
         )
         .where(F.col("cart_time").isNotNull())
     )
@@ -291,7 +290,7 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.min("event_time").alias("first_event_time"),
-            F.min(F.when(is_purchase(_TYPE), F.col("event_time"))).alias("first_purchase_time"),
+            F.min(F.when(is_purchase(F.col("event_type")), F.col("event_time"))).alias("first_purchase_time"),
         )
         .where(F.col("first_purchase_time").isNotNull())
     )

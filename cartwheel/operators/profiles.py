@@ -1,8 +1,8 @@
 """User profiles from change records: current state, versioned history, as-of lookups and erasure.
 
 A profile change record is an upsert (full new profile) or a delete. The
-latest record per user is found with `max_by` over a (updated_at,
-received_at) ordering key, an algebraic aggregate, so the records are never
+latest record per user is found with `max` over a struct led by (updated_at,
+received_at), an algebraic aggregate, so the records are never
 sorted per user. History needs each version's successor, found with a window
 over one user's versions (a handful per user).
 """
@@ -25,13 +25,26 @@ PROFILE_COLUMNS = (
 
 DELETE = "delete"
 
+# Record columns after the two ordering times; ties on both times are broken by
+# these values in this order (greatest first, a value above null), so reruns
+# and other engines pick the same record.
+_TIE_COLUMNS = ("op", *PROFILE_COLUMNS)
+
+
+def _tie_break_sql() -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_COLUMNS)
+
 
 def latest_record(updates: DataFrame, by=("user_id",)) -> DataFrame:
-    """One record per key of `by`: the greatest (updated_at, received_at); ties keep any one."""
+    """One record per key of `by`: the greatest (updated_at, received_at), ties broken by content.
+
+    `max` over a struct that starts with the ordering times is an algebraic
+    aggregate: Spark keeps one candidate per key in each task before the shuffle.
+    """
+    order = ["updated_at", "received_at", *_TIE_COLUMNS]
+    packed = F.struct(*[F.col(c) for c in order])
     others = [c for c in updates.columns if c not in by]
-    packed = F.struct(*[F.col(c) for c in others])
-    order = F.struct("updated_at", "received_at")
-    return updates.groupBy(*by).agg(F.max_by(packed, order).alias("_r")).select(
+    return updates.groupBy(*by).agg(F.max(packed).alias("_r")).select(
         *by, *[F.col(f"_r.{c}").alias(c) for c in others]
     )
 
@@ -42,21 +55,17 @@ def current_user_profiles(updates: DataFrame) -> DataFrame:
     return latest.where(F.col("op") != F.lit(DELETE)).select("user_id", "updated_at", *PROFILE_COLUMNS)
 
 
-CURRENT_USER_PROFILES_SQL = """
+CURRENT_USER_PROFILES_SQL = f"""
 SELECT user_id, updated_at, gender, age, user_signup_date, membership_type, city, user_segment, test_group,
        acquisition_cost FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, received_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, received_at DESC, {_tie_break_sql()}) AS rn
   FROM user_profile_updates) WHERE rn = 1 AND op <> 'delete'
 """
 
 
 def profile_versions(updates: DataFrame) -> DataFrame:
-    """One version per distinct (user_id, updated_at): the record received last (ties: any one)."""
-    others = [c for c in updates.columns if c not in ("user_id", "updated_at")]
-    packed = F.struct(*[F.col(c) for c in others])
-    return updates.groupBy("user_id", "updated_at").agg(F.max_by(packed, F.col("received_at")).alias("_r")).select(
-        "user_id", "updated_at", *[F.col(f"_r.{c}").alias(c) for c in others]
-    )
+    """One version per distinct (user_id, updated_at): the record received last, ties broken by content."""
+    return latest_record(updates, ("user_id", "updated_at"))
 
 
 def user_profile_history(updates: DataFrame) -> DataFrame:
@@ -72,9 +81,9 @@ def user_profile_history(updates: DataFrame) -> DataFrame:
     )
 
 
-USER_PROFILE_HISTORY_SQL = """
+USER_PROFILE_HISTORY_SQL = f"""
 WITH v AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id, updated_at ORDER BY received_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY user_id, updated_at ORDER BY received_at DESC, {_tie_break_sql()}) AS rn
   FROM user_profile_updates) WHERE rn = 1)
 SELECT user_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
        op = 'delete' AS is_deleted, gender, age, user_signup_date, membership_type, city, user_segment, test_group,

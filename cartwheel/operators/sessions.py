@@ -19,7 +19,6 @@ from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
 from cartwheel.functions.time import ntz_micros, whole_seconds_between
 
-_TIME = F.col("event_time")
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -30,8 +29,8 @@ def session_summary(events: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
-            F.min(_TIME).alias("session_start"),
-            F.max(_TIME).alias("session_end"),
+            F.min(F.col("event_time")).alias("session_start"),
+            F.max(F.col("event_time")).alias("session_end"),
             F.count(F.lit(1)).alias("events"),
             F.count_if(purchase).alias("purchases"),
             money(F.coalesce(F.sum(F.when(purchase, F.col("sales_amount"))), F.lit(0))).alias("revenue"),
@@ -69,7 +68,7 @@ def sessionize(points: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 6
     `session_start` added. Buckets are `bucket_minutes` wide.
     """
     gap = gap_minutes * 60 * 1_000_000
-    b = F.call_function("div", ntz_micros(_TIME), F.lit(bucket_minutes * 60 * 1_000_000))
+    b = F.call_function("div", ntz_micros(F.col("event_time")), F.lit(bucket_minutes * 60 * 1_000_000))
     pts = points.withColumn("_bucket", b)
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("event_time")
     across = Window.partitionBy("user_id").orderBy("_bucket")
@@ -81,15 +80,15 @@ def sessionize(points: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 6
     )
     pts = pts.join(bounds, ["user_id", "_bucket"])
     prev = F.coalesce(F.lag("event_time").over(in_bucket), F.col("_prev_bucket_last"))
-    starts = prev.isNull() | ((ntz_micros(_TIME) - ntz_micros(prev)) > F.lit(gap))
+    starts = prev.isNull() | ((ntz_micros(F.col("event_time")) - ntz_micros(prev)) > F.lit(gap))
     pts = pts.withColumn("_is_start", starts)
     pts = pts.withColumn(
         "_start_here",
-        F.max(F.when(F.col("_is_start"), _TIME)).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+        F.max(F.when(F.col("_is_start"), F.col("event_time"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
     )
 
     # Latest session start in any earlier bucket, for points whose session began there.
-    carried = pts.groupBy("user_id", "_bucket").agg(F.max(F.when(F.col("_is_start"), _TIME)).alias("_bucket_start"))
+    carried = pts.groupBy("user_id", "_bucket").agg(F.max(F.when(F.col("_is_start"), F.col("event_time"))).alias("_bucket_start"))
     carried = carried.select(
         "user_id",
         "_bucket",
@@ -110,7 +109,7 @@ def sessionize_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     split and a burst of repeated rows costs one point.
     """
     points = (
-        events.where(F.col("user_id").isNotNull() & _TIME.isNotNull())
+        events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("user_id", "event_time")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_purchase(F.col("event_type"))).alias("p"))
     )

@@ -18,43 +18,41 @@ from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import exact_int, money, round_ratio
 from cartwheel.functions.time import day_text, month_start, week_start
 
-_AMOUNT = F.col("sales_amount")
-_TIME = F.col("event_time")
 
 
 def sales_by(events: DataFrame, key: Column) -> DataFrame:
     """Sum of sales_amount (all event types, nulls skipped) per value of `key`; null key is a group."""
-    return events.groupBy(key).agg(money(F.sum(_AMOUNT)).alias("sales")).orderBy(F.desc("sales"))
+    return events.groupBy(key).agg(money(F.sum(F.col("sales_amount"))).alias("sales")).orderBy(F.desc("sales"))
 
 
 def sales_by_month_name(events: DataFrame) -> DataFrame:
     """Sales per full English month name, merging years."""
-    return sales_by(events, day_text(_TIME, "MMMM").alias("month"))
+    return sales_by(events, day_text(F.col("event_time"), "MMMM").alias("month"))
 
 
 def sales_by_weekday(events: DataFrame) -> DataFrame:
     """Sales per full English weekday name."""
-    return sales_by(events, day_text(_TIME, "EEEE").alias("day_name"))
+    return sales_by(events, day_text(F.col("event_time"), "EEEE").alias("day_name"))
 
 
 def sales_by_month_number(events: DataFrame) -> DataFrame:
     """Sales per two-digit month number '01'..'12'; the column keeps its historical name."""
-    return sales_by(events, day_text(_TIME, "MM").alias("day_of_month"))
+    return sales_by(events, day_text(F.col("event_time"), "MM").alias("day_of_month"))
 
 
 def sales_by_day_of_month(events: DataFrame) -> DataFrame:
     """Sales per day of the month 1..31, merging months and years."""
-    return sales_by(events, F.dayofmonth(_TIME).cast("int").alias("day_of_month"))
+    return sales_by(events, F.dayofmonth(F.col("event_time")).cast("int").alias("day_of_month"))
 
 
 def sales_trend_monthly(events: DataFrame) -> DataFrame:
     """Sales per calendar month, years kept apart."""
-    return sales_by(events, month_start(_TIME).alias("month_start")).orderBy("month_start")
+    return sales_by(events, month_start(F.col("event_time")).alias("month_start")).orderBy("month_start")
 
 
 def sales_trend_weekly(events: DataFrame) -> DataFrame:
     """Sales per calendar week starting on Monday."""
-    return sales_by(events, week_start(_TIME).alias("week_start")).orderBy("week_start")
+    return sales_by(events, week_start(F.col("event_time")).alias("week_start")).orderBy("week_start")
 
 
 def _sales_by_sql(key_expr: str, name: str) -> str:
@@ -77,9 +75,9 @@ def daily_sales_calendar(events: DataFrame) -> DataFrame:
     per day of the span and is joined to the day-sized totals.
     """
     daily = (
-        events.where(_TIME.isNotNull())
-        .groupBy(F.to_date(_TIME).alias("sales_date"))
-        .agg(F.sum(_AMOUNT).alias("day_sales"))
+        events.where(F.col("event_time").isNotNull())
+        .groupBy(F.to_date(F.col("event_time")).alias("sales_date"))
+        .agg(F.sum(F.col("sales_amount")).alias("day_sales"))
     )
     bounds = daily.agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi"))
     calendar = bounds.select(
@@ -229,8 +227,8 @@ def linear_forecast(daily: DataFrame, points: int, at: int, by: Sequence[str] =
 def _daily_purchase_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         events.where(is_purchase(F.col("event_type")))
-        .groupBy(*by, F.to_date(_TIME).alias("d"))
-        .agg(money(F.sum(_AMOUNT)).alias("y"))
+        .groupBy(*by, F.to_date(F.col("event_time")).alias("d"))
+        .agg(money(F.sum(F.col("sales_amount"))).alias("y"))
     )
 
 
@@ -291,9 +289,9 @@ def forecast_backtest(events: DataFrame, points: int = 7) -> DataFrame:
     Two trailing-window sums over the day-sized series give every fit at once.
     """
     daily = (
-        events.where(is_purchase(F.col("event_type")) & _TIME.isNotNull())
-        .groupBy(F.to_date(_TIME).alias("sales_date"))
-        .agg(money(F.coalesce(F.sum(_AMOUNT), F.lit(0))).alias("actual"))
+        events.where(is_purchase(F.col("event_type")) & F.col("event_time").isNotNull())
+        .groupBy(F.to_date(F.col("event_time")).alias("sales_date"))
+        .agg(money(F.coalesce(F.sum(F.col("sales_amount")), F.lit(0))).alias("actual"))
     )
     j = F.row_number().over(Window.orderBy("sales_date"))
     frame = Window.orderBy("j").rowsBetween(-points, -1)
@@ -337,10 +335,10 @@ FROM f
 
 def average_order_value_monthly(events: DataFrame) -> DataFrame:
     """Paid purchase orders, revenue and average order value per calendar month."""
-    paid = events.where(is_purchase(F.col("event_type")) & _AMOUNT.isNotNull() & _TIME.isNotNull())
+    paid = events.where(is_purchase(F.col("event_type")) & F.col("sales_amount").isNotNull() & F.col("event_time").isNotNull())
     return (
-        paid.groupBy(month_start(_TIME).alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("orders"), money(F.sum(_AMOUNT)).alias("revenue"))
+        paid.groupBy(month_start(F.col("event_time")).alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("orders"), money(F.sum(F.col("sales_amount"))).alias("revenue"))
         .withColumn("average_order_value", round_ratio(F.col("revenue"), F.col("orders")))
         .orderBy("month_start")
     )
@@ -357,8 +355,8 @@ SELECT month_start, orders, revenue, {duck.ratio('revenue', 'orders')} AS averag
 def daily_kpi_summary(events: DataFrame) -> DataFrame:
     """Events, distinct users and sessions, purchases and purchase revenue per calendar day."""
     return (
-        events.where(_TIME.isNotNull())
-        .groupBy(F.to_date(_TIME).alias("event_date"))
+        events.where(F.col("event_time").isNotNull())
+        .groupBy(F.to_date(F.col("event_time")).alias("event_date"))
         .agg(*daily_kpi_measures())
         .orderBy("event_date")
     )
@@ -371,7 +369,7 @@ def daily_kpi_measures() -> list[Column]:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(purchase).alias("purchases"),
-        money(F.coalesce(F.sum(F.when(purchase, _AMOUNT)), F.lit(0))).alias("revenue"),
+        money(F.coalesce(F.sum(F.when(purchase, F.col("sales_amount"))), F.lit(0))).alias("revenue"),
     ]
 
 

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically (write a temporary file, then rename it into place)."""
     fs, p, jvm = _fs(spark, path)
