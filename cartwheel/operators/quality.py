@@ -49,16 +49,18 @@ def quarantined_rows(events: DataFrame) -> DataFrame:
 
 
 def first_delivery(rows: DataFrame, key: str = "event_id", order: str = "ingested_at") -> DataFrame:
-    """One row per key: a row with the earliest `order` value (ties: any one).
+    """One row per key: the row with the earliest `order` value.
 
-    `min_by` over a struct of the other columns is an algebraic aggregate, so
-    Spark combines the copies inside each task before the shuffle and no key's
-    rows are ever gathered in one place.
+    Copies that tie on `order` but differ are resolved by the smallest row
+    content (columns in table order), so reruns pick the same row. `min` over a
+    struct led by `order` is an algebraic aggregate: Spark keeps one candidate
+    per key in each task before the shuffle, so no key's rows are ever gathered
+    in one place.
     """
-    others = [c for c in rows.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return rows.groupBy(key).agg(F.min_by(packed, F.col(order)).alias("_row")).select(
-        key, *[F.col(f"_row.{c}").alias(c) for c in others]
+    others = [c for c in rows.columns if c not in (key, order)]
+    packed = F.struct(F.col(order), *[F.col(c) for c in others])
+    return rows.groupBy(key).agg(F.min(packed).alias("_row")).select(
+        key, *[F.col(f"_row.{c}").alias(c) for c in [order, *others]]
     ).select(*rows.columns)
 
 
@@ -75,11 +77,12 @@ WITH v AS (SELECT * REPLACE (lower(trim(event_type, ' ' || chr(9) || chr(10) ||
              AND lower(trim(event_type, ' ' || chr(9) || chr(10) || chr(13)))
                  IN ('login', 'view_product', 'add_to_cart', 'checkout', 'purchase', 'logout')),
 clean AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM v) WHERE rn = 1)
-"""
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, TIE_BREAK) AS rn FROM v) WHERE rn = 1)
+""".replace(
+    "TIE_BREAK",
+    ", ".join(f"{c} NULLS FIRST" for c in CLEAN_EVENT_COLUMNS if c not in ("event_id", "ingested_at")),
+)
 
-# Ties on the earliest ingested_at may keep any one row, so this statement
-# fixes only the key set; the tests compare every column where no tie exists.
 INGEST_USER_EVENTS_SQL = _CLEAN_SQL_BASE + "SELECT * FROM clean"
 
 

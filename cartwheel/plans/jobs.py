@@ -325,3 +325,13 @@ def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str, paralleli
 def analytics_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every analysis into a fresh folder; return the list of tables written."""
     return run_all_analyses(spark, data_dir, scratch_path(spark, "batch-run"))
+
+
+def _daily_kpi_sql() -> str:
+    from cartwheel.operators.timeseries import DAILY_KPI_SUMMARY_SQL
+
+    return DAILY_KPI_SUMMARY_SQL
+
+
+# The merged table equals the daily summary computed over the whole table at once.
+DAILY_KPI_INCREMENTAL_MERGE_SQL = _daily_kpi_sql()

@@ -320,3 +320,47 @@ def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     start_session_windows(_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
     return all_sessions(spark, f"{root}/sink", f"{root}/checkpoint")
+
+
+# --------------------------------------------------------------------------- final tables stated in SQL
+
+_ON_TIME_SQL = """
+WITH t AS (SELECT * FROM user_events
+           WHERE event_time IS NOT NULL AND epoch_us(ingested_at) - epoch_us(event_time) <= 2 * 86400000000),
+f AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM t) WHERE rn = 1)
+"""
+
+STREAMING_DAILY_EVENT_COUNTS_SQL = _ON_TIME_SQL + """
+SELECT event_time::DATE AS event_date, event_type, count(*) AS events FROM f GROUP BY 1, 2
+"""
+
+STREAMING_HOURLY_REVENUE_SQL = _ON_TIME_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS purchases,
+       coalesce(sum(sales_amount), 0)::DECIMAL(38,2) AS revenue
+FROM f WHERE event_type = 'purchase' GROUP BY 1
+"""
+
+STREAMING_FUNNEL_USERS_SQL = """
+SELECT event_type, count(DISTINCT user_id) AS users FROM user_events
+WHERE event_type IN ('login', 'view_product', 'add_to_cart', 'checkout', 'purchase') AND user_id IS NOT NULL
+GROUP BY event_type
+"""
+
+STREAMING_SESSION_WINDOWS_SQL = _ON_TIME_SQL + """
+, s AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                        OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
+        FROM f WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY event_time, st DESC ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
+FROM g GROUP BY user_id, sid
+"""
+
+
+def _clean_sql() -> str:
+    from cartwheel.operators.quality import INGEST_USER_EVENTS_SQL
+
+    return INGEST_USER_EVENTS_SQL
+
+
+INCREMENTAL_EVENT_INGEST_SQL = _clean_sql()

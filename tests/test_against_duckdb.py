@@ -11,12 +11,13 @@ import importlib
 import pytest
 
 from cartwheel.plans import jobs, queries
+from cartwheel.streaming import jobs as stream_jobs
 from tests.helpers import assert_same_rows
 
 OPERATOR_MODULES = [
     importlib.import_module(f"cartwheel.operators.{m}")
     for m in ("profile", "breakdowns", "funnels", "timeseries", "customers", "experiments", "sessions", "quality", "profiles")
-]
+] + [jobs, stream_jobs]
 
 
 def _sql_for(name: str) -> str | None:
@@ -28,13 +29,18 @@ def _sql_for(name: str) -> str | None:
 
 
 def _runner(name: str):
-    return getattr(jobs, name, None) or getattr(queries, name)
+    for mod in (jobs, stream_jobs, queries):
+        fn = getattr(mod, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
 
 
 NAMES = sorted(
     n
-    for n in {*dir(queries), *dir(jobs)}
-    if not n.startswith("_") and _sql_for(n) and (callable(getattr(queries, n, None)) or callable(getattr(jobs, n, None)))
+    for n in {*dir(queries), *dir(jobs), *dir(stream_jobs)}
+    if not n.startswith("_") and n.islower() and _sql_for(n)
+    and any(callable(getattr(m, n, None)) for m in (queries, jobs, stream_jobs))
 )
 
 
