@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import duck
 from cartwheel.functions.labels import SPEND_LABELS, is_purchase
-from cartwheel.functions.numeric import exact_mean, money, pct, round_ratio
+from cartwheel.functions.numeric import exact_mean, money, pct
 from cartwheel.functions.time import day_text, months_index
 from cartwheel.operators.ranking import equal_count_buckets
 
@@ -207,30 +207,35 @@ FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 
-def ltv_prediction(events: DataFrame, horizon_months: int = 12) -> DataFrame:
-    """Predicted revenue of each user over the next `horizon_months`, from their own run rate.
+def ltv_prediction(events: DataFrame, horizon_months: int = 12, prior_months: int = 12, cap_quantile: float = 0.99) -> DataFrame:
+    """Predicted purchase revenue of each user over the next `horizon_months`.
 
-    The model is the simple historical run-rate used when no labelled future
-    is available: revenue per active month times the expected number of
-    active months ahead, where the expected share of active months is the
-    share of months the user was active between their first event and the end
-    of the data. The result column is rounded half away from zero to 2 places.
+    A credibility-weighted run rate: the user's monthly purchase revenue since
+    their first event, shrunk toward the population's monthly revenue per user
+    with the weight of `prior_months` months of data, so a short history says
+    little and a long one says a lot. Purchase amounts are capped at the
+    `cap_quantile` quantile of all purchase amounts (and floored at 0) so a few
+    outliers cannot dominate a prediction. The cap and the population rate are
+    two scalar aggregates; everything else is one per-user aggregate.
     """
     users = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    data_end = users.agg(F.max(months_index(F.col("event_time")))).scalar()
+    month = months_index(F.col("event_time"))
+    purchase = is_purchase(F.col("event_type")) & F.col("sales_amount").isNotNull()
+    cap = users.where(purchase).agg(F.percentile_approx(F.col("sales_amount").cast("double"), cap_quantile, 10_000)).scalar()
+    data_end = users.agg(F.max(month)).scalar()
+    clipped = F.least(F.greatest(F.col("sales_amount").cast("double"), F.lit(0.0)), cap)
     per_user = users.groupBy("user_id").agg(
-        money(F.coalesce(F.sum(F.col("sales_amount")), F.lit(0))).alias("historical_revenue"),
-        F.count_distinct(months_index(F.col("event_time"))).alias("active_months"),
-        F.min(months_index(F.col("event_time"))).alias("first_month"),
-    )
-    tenure = (data_end - F.col("first_month") + 1).cast("bigint")
-    # expected = revenue / active * horizon * active / tenure = revenue * horizon / tenure
-    predicted = round_ratio(F.col("historical_revenue") * F.lit(horizon_months), tenure)
+        money(F.coalesce(F.sum("sales_amount"), F.lit(0))).alias("historical_revenue"),
+        F.count_distinct(month).alias("active_months"),
+        F.min(month).alias("first_month"),
+        F.coalesce(F.sum(F.when(purchase, clipped)), F.lit(0.0)).alias("capped_revenue"),
+    ).withColumn("tenure_months", (F.lit(data_end) - F.col("first_month") + 1).cast("bigint"))
+    population_rate = per_user.agg(F.sum("capped_revenue") / F.sum("tenure_months")).scalar()
+    rate = (F.col("capped_revenue") + F.lit(prior_months) * population_rate) / (F.col("tenure_months") + prior_months)
     return per_user.select(
         "user_id",
         "historical_revenue",
         "active_months",
-        tenure.alias("tenure_months"),
-        round_ratio(F.col("active_months") * F.lit(100), tenure, 2, 10).alias("activity_pct"),
-        predicted.alias("predicted_ltv"),
+        "tenure_months",
+        F.round(rate * horizon_months, 2).alias("predicted_ltv"),
     )
