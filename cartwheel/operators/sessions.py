@@ -18,6 +18,7 @@ from cartwheel.functions import duck
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
 from cartwheel.functions.time import ntz_micros, whole_seconds_between
+from cartwheel.sources.scratch import ensure_checkpoint_dir
 
 
 
@@ -66,10 +67,16 @@ def sessionize(points: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 6
     columns. A point starts a session when it is the user's first or comes
     more than `gap_minutes` after the previous point. Returns `points` with
     `session_start` added. Buckets are `bucket_minutes` wide.
+
+    The points are used by several branches of the plan (bucket bounds, the
+    point-level pass, the carried starts), so they are written once to the
+    checkpoint folder; every branch then reads that copy instead of
+    recomputing the aggregation that produced the points.
     """
+    ensure_checkpoint_dir(points.sparkSession)
     gap = gap_minutes * 60 * 1_000_000
     b = F.call_function("div", ntz_micros(F.col("event_time")), F.lit(bucket_minutes * 60 * 1_000_000))
-    pts = points.withColumn("_bucket", b)
+    pts = points.withColumn("_bucket", b).checkpoint(eager=True)
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("event_time")
     across = Window.partitionBy("user_id").orderBy("_bucket")
 
@@ -85,7 +92,7 @@ def sessionize(points: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 6
     pts = pts.withColumn(
         "_start_here",
         F.max(F.when(F.col("_is_start"), F.col("event_time"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
-    )
+    ).checkpoint(eager=True)
 
     # Latest session start in any earlier bucket, for points whose session began there.
     carried = pts.groupBy("user_id", "_bucket").agg(F.max(F.when(F.col("_is_start"), F.col("event_time"))).alias("_bucket_start"))

@@ -37,19 +37,19 @@ class IngestResult:
     quarantine_path: str
 
 
-def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write clean events partitioned by event_date, replacing only the dates present.
-
-    The rebalance hint lets adaptive execution split a very large day into
-    several files and merge small days, instead of one task per date.
+def write_clean_table(clean: DataFrame, path: str, only_present_dates: bool = False) -> None:
+    """Write clean events partitioned by event_date.
+
+    A full ingest replaces the whole table (a date that no longer has valid rows
+    disappears); with `only_present_dates` only the dates present in `clean`
+    are replaced and all other dates are left alone. The rebalance hint lets
+    adaptive execution split a very large day into several files and merge
+    small days, instead of one task per date.
     """
-    (
-        clean.hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    writer = clean.hint("rebalance", "event_date").write.mode("overwrite")
+    if only_present_dates:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_date").parquet(path)
 
 
 def ingest_events(raw: DataFrame, clean_path: str, quarantine_path: str) -> IngestResult:
@@ -75,10 +75,12 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report_path: str) -> DataFrame:
     """Delete every row of erased users from the clean table and report removed rows per user.
 
-    Only the event dates that hold an erased user's rows are rewritten. The
-    kept rows of those dates are first written to a staging folder (the table
-    cannot be overwritten while it is being read), then swapped in with a
-    dynamic partition overwrite. A rerun finds nothing to remove and changes
+    Normally only the event dates that hold an erased user's rows are
+    rewritten: the kept rows of those dates are first written to a staging
+    folder (the table cannot be overwritten while it is being read), then
+    swapped in with a dynamic partition overwrite. If some date would lose all
+    its rows, a dynamic overwrite could not empty it, so the whole table is
+    staged and replaced instead. A rerun finds nothing to remove and changes
     nothing.
     """
     clean = read_clean_table(spark, clean_path)
@@ -89,10 +91,14 @@ def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report
     dates = hit.select("event_date").distinct()
     if dates.isEmpty():
         return spark.read.parquet(report_path)
+    kept = clean.join(erased, "user_id", "left_anti")
+    emptied = dates.join(kept.select("event_date").distinct(), "event_date", "left_anti")
+    whole_table = not emptied.isEmpty()
     staging = scratch_path(spark, "erase-staging")
-    affected = clean.join(dates, "event_date", "left_semi")
-    affected.join(erased, "user_id", "left_anti").write.mode("errorifexists").parquet(staging)
-    write_clean_table(spark.read.schema(clean.schema).parquet(staging).select(*CLEAN_EVENT_COLUMNS), clean_path)
+    source = kept if whole_table else kept.join(dates, "event_date", "left_semi")
+    source.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(clean.schema).parquet(staging).select(*CLEAN_EVENT_COLUMNS)
+    write_clean_table(staged, clean_path, only_present_dates=not whole_table)
     return spark.read.parquet(report_path)
 
 
@@ -266,7 +272,7 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{root}/clean")
 
 
-def daily_kpi_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def daily_kpi_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge `user_events` into the daily KPI table in ingestion-time batches; return the table."""
     store = DailyKpiStore(spark, scratch_path(spark, "daily-kpi"))
     for batch_id, batch in ingestion_batches(read_user_events(spark, data_dir), batches):

@@ -122,3 +122,26 @@ def test_streaming_counts_restart(spark, sf001, scratch):
     first = quality.first_delivery(on_time.drop("et"))
     expected = first.groupBy(F.to_date("event_time").alias("event_date"), "event_type").agg(F.count(F.lit(1)).alias("events"))
     assert _rows(got) == _rows(expected)
+
+
+def test_erase_empties_a_whole_date(spark, scratch):
+    # Made-up rows for the test: user 2 is the only user on 2024-01-02 and is erased.
+    from cartwheel.sources.tables import USER_EVENTS_SCHEMA, USER_PROFILE_UPDATES_SCHEMA
+    import datetime as dt
+
+    def ev(eid, uid, day):
+        row = {f.name: None for f in USER_EVENTS_SCHEMA.fields}
+        row.update(event_id=eid, user_id=uid, event_time=dt.datetime(2024, 1, day, 10), event_type="login",
+                   ingested_at=dt.datetime(2024, 1, day, 11))
+        return tuple(row[f.name] for f in USER_EVENTS_SCHEMA.fields)
+
+    raw = spark.createDataFrame([ev("a", 1, 1), ev("b", 2, 2), ev("c", 1, 2)], USER_EVENTS_SCHEMA)
+    raw = raw.where(F.col("event_id") != "c")
+    upd = {f.name: None for f in USER_PROFILE_UPDATES_SCHEMA.fields}
+    upd.update(user_id=2, updated_at=dt.datetime(2024, 2, 1), op="delete", received_at=dt.datetime(2024, 2, 1))
+    updates = spark.createDataFrame([tuple(upd[f.name] for f in USER_PROFILE_UPDATES_SCHEMA.fields)],
+                                    USER_PROFILE_UPDATES_SCHEMA)
+    jobs.ingest_events(raw, f"{scratch}/clean", f"{scratch}/q")
+    jobs.erase_users(spark, f"{scratch}/clean", updates, f"{scratch}/removed")
+    left = jobs.read_clean_table(spark, f"{scratch}/clean").collect()
+    assert [r.event_id for r in left] == ["a"]
