@@ -12,6 +12,11 @@ by three days, a day more than the lateness bound, so Spark never discards a
 row that the explicit lateness rule accepts; it only bounds how long
 de-duplication state and open windows are kept.
 
+Jobs that count on-time first deliveries read a staged feed
+(`stage_on_time_feed`) in which copies inside one micro-batch are already
+resolved to the earliest delivery; copies in different batches are dropped
+by Spark's watermarked de-duplication.
+
 The functions taking (spark, data_dir) run a job over the `user_events` table
 of that folder to the end of its input (`availableNow`) into a fresh folder
 under the session's checkpoint folder and return the final table.
@@ -63,6 +68,29 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.withWatermark("et", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["event_id"])
 
 
+def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, available_now: bool = True):
+    """Write the on-time rows of each micro-batch, one row per event id, to `feed_path`.
+
+    Spark's streaming de-duplication keeps whichever copy of an event it meets
+    first inside a micro-batch. This step resolves copies inside each batch
+    the way the batch ingest does (earliest `ingested_at`, ties by row
+    content) and writes the batch as one file, so the aggregates that read the
+    feed one file per trigger see at most one copy per batch and batches in
+    ingestion order. A replayed batch rewrites its own folder.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = quality.first_delivery(on_time(batch).drop("et"))
+        first.coalesce(1).write.mode("overwrite").parquet(f"{feed_path}/b{batch_id:012d}")
+
+    return _run(events, write, checkpoint, "append", available_now)
+
+
+def read_on_time_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Stream the staged on-time feed, one staged micro-batch per trigger."""
+    return read_event_stream(spark, f"{feed_path}/*", max_files_per_trigger=1)
+
+
 class UpsertLog:
     """A sink for update-mode aggregates: each micro-batch's changed rows in their own folder.
 
@@ -294,16 +322,22 @@ def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{root}/clean")
 
 
+def _staged(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    stage_on_time_feed(_stream_of(spark, data_dir), f"{root}/feed", f"{root}/feed-checkpoint")
+    tables.make_dirs(spark, f"{root}/feed")
+    return read_on_time_feed(spark, f"{root}/feed")
+
+
 def streaming_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-daily")
-    start_daily_event_counts(_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
+    start_daily_event_counts(_staged(spark, data_dir, root), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
     return UpsertLog(f"{root}/sink", ["event_date", "event_type"]).read(spark, DAILY_COUNT_SCHEMA)
 
 
 def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-hourly")
-    start_hourly_revenue(_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
+    start_hourly_revenue(_staged(spark, data_dir, root), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
     return UpsertLog(f"{root}/sink", ["window_start"]).read(spark, HOURLY_REVENUE_SCHEMA)
 
@@ -317,7 +351,7 @@ def streaming_funnel_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-sessions")
-    start_session_windows(_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
+    start_session_windows(_staged(spark, data_dir, root), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
     return all_sessions(spark, f"{root}/sink", f"{root}/checkpoint")
 
@@ -328,8 +362,11 @@ _ON_TIME_SQL = """
 WITH t AS (SELECT * FROM user_events
            WHERE event_time IS NOT NULL AND epoch_us(ingested_at) - epoch_us(event_time) <= 2 * 86400000000),
 f AS (SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM t) WHERE rn = 1)
-"""
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, TIE_BREAK) AS rn FROM t) WHERE rn = 1)
+""".replace(
+    "TIE_BREAK",
+    ", ".join(f"{f.name} NULLS FIRST" for f in USER_EVENTS_SCHEMA.fields if f.name not in ("event_id", "ingested_at")),
+)
 
 STREAMING_DAILY_EVENT_COUNTS_SQL = _ON_TIME_SQL + """
 SELECT event_time::DATE AS event_date, event_type, count(*) AS events FROM f GROUP BY 1, 2
