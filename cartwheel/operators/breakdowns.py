@@ -424,3 +424,56 @@ FROM user_events e WHERE product_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product_id = e.product_id)
 GROUP BY product_id
 """
+
+
+def channel_attribution(events: DataFrame) -> DataFrame:
+    """Purchase revenue of each purchasing user credited to their first and to their last channel.
+
+    A user's first (last) channel is the channel of their earliest (latest)
+    event that has both a time and a channel; among events at the same time the
+    smaller (greater) label wins. Users without any such event count under a
+    null channel. Revenue is the user's purchase revenue (0 when no amount).
+    One row per (model, channel): model is 'first_touch' or 'last_touch'.
+    Both models come from one per-user aggregate (min and max of a
+    (time, channel) struct), so a user's events are never gathered in one place.
+    """
+    purchase = is_purchase(F.col("event_type"))
+    touch = F.when(
+        F.col("event_time").isNotNull() & F.col("channel").isNotNull(), F.struct("event_time", "channel")
+    )
+    per_user = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min(touch).alias("first"),
+            F.max(touch).alias("last"),
+            F.count_if(purchase).alias("purchases"),
+            F.coalesce(F.sum(F.when(purchase, F.col("sales_amount"))), F.lit(0)).alias("revenue"),
+        )
+        .where(F.col("purchases") > 0)
+    )
+    credited = per_user.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("first_touch").alias("model"), F.col("first.channel").alias("channel")),
+                F.struct(F.lit("last_touch").alias("model"), F.col("last.channel").alias("channel")),
+            )
+        ).alias("m"),
+        "revenue",
+    )
+    return credited.groupBy("m.model", "m.channel").agg(
+        F.count(F.lit(1)).alias("users"), money(F.sum("revenue")).alias("revenue")
+    ).orderBy("model", F.desc("revenue"))
+
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH u AS (SELECT user_id,
+             min({'t': event_time, 'c': channel}) FILTER (WHERE event_time IS NOT NULL AND channel IS NOT NULL) AS f,
+             max({'t': event_time, 'c': channel}) FILTER (WHERE event_time IS NOT NULL AND channel IS NOT NULL) AS l,
+             count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+             coalesce(sum(sales_amount) FILTER (WHERE event_type = 'purchase'), 0) AS revenue
+           FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) FILTER (WHERE event_type = 'purchase') > 0)
+SELECT 'first_touch' AS model, f.c AS channel, count(*) AS users, sum(revenue)::DECIMAL(38,2) AS revenue FROM u GROUP BY 1, 2
+UNION ALL
+SELECT 'last_touch', l.c, count(*), sum(revenue)::DECIMAL(38,2) FROM u GROUP BY 1, 2
+"""

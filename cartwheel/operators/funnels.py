@@ -308,3 +308,44 @@ FROM (SELECT user_id, min(event_time) AS first_event_time,
       FROM user_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id)
 WHERE first_purchase_time IS NOT NULL
 """
+
+
+def cohort_revenue_retention(events: DataFrame) -> DataFrame:
+    """Purchase revenue and purchasing users of each signup-month cohort per month since signup.
+
+    Cohorts are as in `cohort_retention_monthly` (month of the user's earliest
+    signup date). Purchases are reduced to one row per (user, month) before the
+    join with the per-user cohort.
+    """
+    users = events.where(F.col("user_id").isNotNull())
+    cohort = (
+        users.groupBy("user_id")
+        .agg(F.min("user_signup_date").alias("signup"))
+        .where(F.col("signup").isNotNull())
+        .select("user_id", F.trunc("signup", "month").alias("cohort_month"))
+    )
+    bought = (
+        users.where(is_purchase(F.col("event_type")) & F.col("event_time").isNotNull())
+        .groupBy("user_id", months_index(F.col("event_time")).alias("m"))
+        .agg(F.sum("sales_amount").alias("revenue"))
+    )
+    return (
+        bought.join(cohort, "user_id")
+        .groupBy("cohort_month", (F.col("m") - months_index(F.col("cohort_month"))).cast("int").alias("months_since"))
+        .agg(
+            F.count(F.lit(1)).alias("purchasing_users"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+COHORT_REVENUE_RETENTION_SQL = """
+WITH c AS (SELECT user_id, date_trunc('month', min(user_signup_date))::DATE AS cohort_month
+           FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(user_signup_date) IS NOT NULL),
+b AS (SELECT user_id, year(event_time) * 12 + month(event_time) AS m, sum(sales_amount) AS revenue
+      FROM user_events WHERE user_id IS NOT NULL AND event_type = 'purchase' AND event_time IS NOT NULL GROUP BY 1, 2)
+SELECT cohort_month, (m - (year(cohort_month) * 12 + month(cohort_month)))::INTEGER AS months_since,
+       count(*) AS purchasing_users, coalesce(sum(revenue), 0)::DECIMAL(38,2) AS revenue
+FROM b JOIN c USING (user_id) GROUP BY 1, 2
+"""

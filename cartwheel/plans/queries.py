@@ -111,6 +111,10 @@ def funnel_by_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_traffic_source(_ev(spark, data_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.cohort_revenue_retention(_ev(spark, data_dir))
+
+
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.ordered_session_funnel(_ev(spark, data_dir))
 
@@ -261,6 +265,10 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.top_products_per_category(_ev(spark, data_dir))
 
 
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.channel_attribution(_ev(spark, data_dir))
+
+
 def product_revenue_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.product_revenue_with_catalog(_ev(spark, data_dir), read_product_catalog(spark, data_dir))
 
