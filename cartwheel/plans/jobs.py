@@ -112,9 +112,14 @@ class DailyKpiStore:
 
     * `batches/batch=<id>` per-day additive figures of each batch (events,
       purchases, revenue) and its distinct (day, user) and (day, session) pairs,
-      so distinct counts stay exact when a user appears in several batches;
+      so distinct counts stay exact when a user appears in several batches.
+      Rows are sorted by day within each file, so reading the touched days
+      skips the row groups of other days without a folder per day;
     * `commits/<id>` written after a batch's figures, marking it complete;
-    * `daily/` the published table, partitioned by event_date.
+    * `daily/` the published table: one row per day, so it is small whatever
+      the event volume. Each publish writes a new version (kept days of the
+      current version plus the recomputed touched days) and then moves the
+      `_current` pointer, so readers never see a half-written table.
 
     A batch is identified by the caller (for instance its ingestion range), so
     a restarted job skips committed batches and redoes an interrupted one,
@@ -156,7 +161,7 @@ class DailyKpiStore:
             F.lit(None).cast("decimal(28,2)").alias("revenue"),
         )
         rows = additive.unionByName(members)
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.root}/batches/batch={batch_id}")
+        rows.sortWithinPartitions("event_date").write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_id}")
         touched = [str(r.event_date) for r in additive.select("event_date").distinct().collect()]
         tables.write_text(self.spark, f"{self.root}/commits/{batch_id}", json.dumps({"dates": touched}))
         self.publish(touched)
@@ -170,7 +175,8 @@ class DailyKpiStore:
         rows = self.spark.read.option("basePath", f"{self.root}/batches").parquet(*paths) if paths else None
         if rows is None:
             return
-        rows = rows.where(F.col("event_date").isin(*[F.lit(d).cast("date") for d in dates]))
+        touched = F.col("event_date").isin(*[F.lit(d).cast("date") for d in dates])
+        rows = rows.where(touched)
         daily = rows.groupBy("event_date").agg(
             F.sum("events").cast("bigint").alias("events"),
             F.count_distinct(F.when(F.col("kind") == "user", F.col("member"))).alias("users"),
@@ -178,12 +184,10 @@ class DailyKpiStore:
             F.sum("purchases").cast("bigint").alias("purchases"),
             money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
         )
-        (
-            daily.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(f"{self.root}/daily")
-        )
+        current = tables.current_version(self.spark, f"{self.root}/daily")
+        if current is not None:
+            daily = self.spark.read.parquet(current).where(~touched).unionByName(daily)
+        tables.publish_version(self.spark, f"{self.root}/daily", daily)
 
     def republish_all(self) -> None:
         """Recompute every day touched by a committed batch (after a crash between commit and publish)."""
@@ -194,7 +198,7 @@ class DailyKpiStore:
         self.publish(sorted(dates))
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/daily").select(
+        return self.spark.read.parquet(tables.current_version(self.spark, f"{self.root}/daily")).select(
             "event_date", "events", "users", "sessions", "purchases", "revenue"
         )
 
