@@ -292,7 +292,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
             dates = fresh.select("event_date").distinct()
             existing = existing.join(F.broadcast(dates), "event_date", "left_semi")
             fresh = fresh.join(existing, ["event_date", "event_id"], "left_anti")
-        fresh.select(*CLEAN_EVENT_COLUMNS).write.mode("append").partitionBy("event_date").parquet(clean_path)
+        # Rows arrive spread by event id; regroup them by date so each date folder
+        # gets a few files rather than one per task.
+        fresh = fresh.select(*CLEAN_EVENT_COLUMNS).hint("rebalance", "event_date")
+        fresh.write.mode("append").partitionBy("event_date").parquet(clean_path)
     finally:
         batch.unpersist()
 
