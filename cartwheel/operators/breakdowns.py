@@ -8,8 +8,9 @@ join or single-partition window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from cartwheel.functions import duck
 from cartwheel.functions.labels import is_purchase
@@ -152,19 +153,28 @@ FROM user_events GROUP BY city, membership_type
 
 def revenue_by_city(events: DataFrame) -> DataFrame:
     """Total revenue per city and its share of all revenue in the table."""
-    total = events.agg(F.sum(F.col("sales_amount"))).scalar()
     return (
         events.groupBy("city")
         .agg(F.sum(F.col("sales_amount")).alias("revenue"))
         .select(
             "city",
             money(F.col("revenue")).alias("revenue"),
-            pct_of(F.col("revenue"), total).alias("revenue_share_pct"),
+            pct_of(F.col("revenue"), group_total("revenue")).alias("revenue_share_pct"),
         )
         .orderBy(F.desc("revenue"))
     )
 
 
+def group_total(column: str) -> Column:
+    """The sum of `column` over every row of a grouped result.
+
+    Meant for results with one row per member of a small set (cities, payment
+    methods): the total comes from the grouped rows, so the events are scanned
+    once. Null group sums are skipped, as in a sum over the events themselves.
+    """
+    return F.sum(F.col(column)).over(Window.partitionBy()).cast(DecimalType(28, 2))
+
+
 def pct_of(part, total):
     """100 * part / total for exact money, rounded to 2 places; null when total is 0."""
     return round_ratio(part * F.lit(10_000), total * F.lit(100), 2, 10)
@@ -200,7 +210,6 @@ GROUP BY payment_method
 def payment_method_revenue_share(events: DataFrame) -> DataFrame:
     """Revenue per payment method (null included) and its share of paid purchase revenue."""
     paid = events.where(is_purchase(F.col("event_type")) & F.col("sales_amount").isNotNull())
-    total = paid.agg(F.sum(F.col("sales_amount"))).scalar()
     return (
         paid.groupBy("payment_method")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum(F.col("sales_amount")).alias("revenue"))
@@ -208,7 +217,7 @@ def payment_method_revenue_share(events: DataFrame) -> DataFrame:
             "payment_method",
             "purchases",
             money(F.col("revenue")).alias("revenue"),
-            pct_of(F.col("revenue"), total).alias("revenue_share_pct"),
+            pct_of(F.col("revenue"), group_total("revenue")).alias("revenue_share_pct"),
         )
         .orderBy(F.desc("revenue"))
     )
