@@ -162,12 +162,16 @@ def ordered_session_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STA
     step's one-row-per-session result and keeps the minimum time, so every
     operator is a shuffle join or an algebraic aggregate; adaptive execution
     splits a hot session's partition, and no session is gathered into one list.
+    Each step's result is checkpointed, so the next step and the per-stage
+    counts read it back instead of recomputing the whole chain before it.
     """
     base = (
         events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin(*stages))
         .select("session_id", "event_type", "event_time")
     )
-    reached = base.where(F.col("event_type") == stages[0]).groupBy("session_id").agg(F.min("event_time").alias("t"))
+    reached = (
+        base.where(F.col("event_type") == stages[0]).groupBy("session_id").agg(F.min("event_time").alias("t")).checkpoint()
+    )
     steps = [reached]
     for stage in stages[1:]:
         candidates = (
@@ -175,7 +179,7 @@ def ordered_session_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STA
             .join(reached, "session_id")
             .where(F.col("event_time") >= F.col("t"))
         )
-        reached = candidates.groupBy("session_id").agg(F.min("event_time").alias("t"))
+        reached = candidates.groupBy("session_id").agg(F.min("event_time").alias("t")).checkpoint()
         steps.append(reached)
     out = None
     for i, (stage, step) in enumerate(zip(stages, steps), start=1):
