@@ -42,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = roots.select("node", F.col("parent").alias("component"))
         else:
             labels = materialize(
-                labels.join(roots, F.col("component") == F.col("node"), "left")
-                .select(labels["node"], F.coalesce("parent", "component").alias("component")),
+                labels.join(roots.withColumnRenamed("node", "root"), F.col("component") == F.col("root"), "left")
+                .select("node", F.coalesce("parent", "component").alias("component")),
                 "components",
             )
         for end in ("a", "b"):
