@@ -9,30 +9,32 @@ which then scores every whole document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import math
+import re
+import zlib
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import materialize
 
 #: Frequent short words of English, German, French and Spanish; prose is full of them.
-FUNCTION_WORDS = (
+FUNCTION_WORDS = frozenset((
     "a an and are as at be by for from in is it of on or that the this to was with you "
     "das der die ein eine einer in ist mit nicht und von zu auf auch dem den für im "
     "avec dans de des du elle en est et il la le les par pas pour que qui sur un une "
     "con del el es las los no por se su y una como más"
-).split()
+).split())
 
 #: English insults that the first abuse labeller knows.
-INSULTS = "clown disgusting dumb idiot loser moron pathetic scum stupid trash worthless".split()
+INSULTS = frozenset("clown disgusting dumb idiot loser moron pathetic scum stupid trash worthless".split())
 
 #: Labelled documents read at most to learn more abusive words, and documents at most to train the scorer on.
-LABELLED_ROWS, TRAINING_ROWS = 50_000, 20_000
+LABELLED_ROWS, TRAINING_ROWS = 20_000, 20_000
 
 #: Lengths of word stems; a stem or word is abusive if it occurs in this many labelled documents or more, and in
 #: abusive ones at this share or more.
@@ -41,68 +43,76 @@ STEMS, LEAST_SEEN, LEAST_SHARE = (5, 6, 7), 6, 0.9
 #: Labellers are written to be sure of what they say: on good documents they raise their hands at this rate at most.
 MOST_FALSE_ALARMS = 0.005
 
-HASHED_FEATURES = 1 << 18
+#: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad.
+HASH_BUCKETS, LEAST_EVIDENCE, LEAST_LOG_ODDS = 1 << 24, 12, 3.0
 
+WORD, SYMBOLS, SYMBOL_END, SENTENCE_END = (re.compile(p) for p in (
+    r"[^\W\d_]+", r"[#$%&*|<>{}=~^\\_]+", r"[#$%&*|<>{}=~^\\_](?=\s|$)", r"[^\W\d_][.?!](?=\s|$)"))
 
-def _words(text: Column) -> Column:
-    """Lower-case words, letters only."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+KINDS = {"junk": 6, "abuse": 3}
 
 
-def _stems(words: Column) -> Column:
-    """The first letters of every longer word."""
-    def of(letters: int) -> Column:
-        return F.transform(F.filter(words, lambda w: F.length(w) > letters), lambda w: F.substring(w, 1, letters))
+def junk_votes(text: str, words: list[str]) -> tuple[bool, ...]:
+    """Labellers for text that is no prose: symbols, words with symbols, loops, shouting, no function words, no sentences."""
+    n, parts = len(words), text.split()
+    return (
+        sum(map(len, SYMBOLS.findall(text))) > 0.03 * len(text),
+        len(SYMBOL_END.findall(text)) > 0.1 * len(parts),
+        n > 20 and len(set(zip(words, words[1:]))) < 0.6 * n,
+        n > 5 and sum(map(str.isupper, parts)) > 0.3 * len(parts),
+        n > 20 and sum(map(FUNCTION_WORDS.__contains__, words)) < 0.12 * n,
+        n > 20 and len(SENTENCE_END.findall(text)) < 0.01 * n,
+    )
 
-    return F.array_distinct(F.concat(*map(of, STEMS)))
 
+def terms_of(words: set[str]) -> set[str]:
+    """Words, and the first letters of longer ones marked with `^`."""
+    return words | {f"^{w[:n]}" for w in words for n in STEMS if len(w) > n}
 
-def _share(part: Column, whole: Column) -> Column:
-    return part / F.greatest(whole, F.lit(1))
 
+def sketch(words: list[str]) -> int:
+    """The least hash of three words in a row, which copies of a text nearly always share, edited ones too."""
+    rows = map(" ".join, zip(words, words[1:], words[2:])) if len(words) > 2 else [" ".join(words)]
+    return min(zlib.crc32(r.encode("utf-8", "replace")) for r in rows)
 
-def junk_votes(text: Column, words: Column) -> list[Column]:
-    """Labellers for text that is no prose: symbols, words with symbols, loops, shouting, no function words, no sentences."""
-    length, n = F.length(text), F.size(words)
-    kept = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(n - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    common = F.size(F.filter(words, lambda w: w.isin(*FUNCTION_WORDS)))
-    return [
-        _share(length - kept(r"[#$%&*|<>{}=~^\\_]+"), length) > 0.03,
-        _share(F.regexp_count(text, F.lit(r"[#$%&*|<>{}=~^\\_]+(?=\s|$)")), F.regexp_count(text, F.lit(r"\s+")) + 1) > 0.1,
-        (n > 20) & (_share(F.size(F.array_distinct(pairs)), n) < 0.6),
-        (n > 5) & (_share(length - kept(r"\p{Lu}+"), length) > 0.3),
-        (n > 20) & (_share(common, n) < 0.12),
-        (n > 20) & (_share(F.regexp_count(text, F.lit(r"\p{L}[.?!](?=\s|$)")), n) < 0.01),
-    ]
-
-
-def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[list[str], list[str]]:
-    """Words and word stems that labelled documents use almost only when they are abusive.
-
-    Reads at most `rows` labelled documents, chosen by the hash of their id. The
-    result is bounded by their words.
+
+def abuse_votes(words: set[str], learned: frozenset[str]) -> tuple[bool, ...]:
+    """Labellers for abuse: the fixed list of insults, and words and stems learned from labelled documents."""
+    stems = learned and any(not learned.isdisjoint(["^" + w[:n] for w in words if len(w) > n]) for n in STEMS)
+    return not INSULTS.isdisjoint(words), not learned.isdisjoint(words), bool(stems)
+
+
+def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> frozenset[str]:
+    """Words and stems that labelled documents use almost only when they are abusive.
+
+    Reads at most `rows` labelled documents, chosen by the hash of their id. Of
+    copies one counts, lest any word of a much copied insult pass for one.
     """
-    chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(rows)
-    seen = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = F.array_distinct(_words(F.coalesce("text", F.lit(""))))
+    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
 
-    def learned(terms: Column) -> list[str]:
-        counts = seen.select("toxic", F.explode(terms).alias("term")).groupBy("term").agg(
-            F.count(F.lit(1)).alias("n"), F.avg((F.col("toxic") > 0).cast("int")).alias("share"))
-        return [r.term for r in counts.where((F.col("n") >= LEAST_SEEN) & (F.col("share") >= LEAST_SHARE)).collect()]
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = [sketch(WORD.findall((t or "").lower())) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"text": batch.column("text"), "toxic": batch.column("toxic"), "sketch": pa.array(sketches, pa.int64())})
 
-    return learned(words), learned(_stems(words))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    seen = materialize(found.mapInArrow(sketched, "text string, toxic int, sketch long").dropDuplicates(["sketch", "toxic"]), "labelled-texts")
 
+    def counts_in(rows: DataFrame, among: frozenset[str] | None) -> dict[str, int]:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts: Counter[str] = Counter()
+            for batch in batches:
+                for text in batch.column("text").to_pylist():
+                    terms = terms_of(set(WORD.findall((text or "").lower())))
+                    counts.update(terms if among is None else terms & among)
+            yield pa.RecordBatch.from_pydict({"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
-def abuse_votes(words: Column, known: tuple[list[str], list[str]]) -> list[Column]:
-    """Labellers for abuse: the fixed list of insults, and words and stems learned from labelled documents."""
-    learned, stems = known
-    return [
-        F.arrays_overlap(words, F.array(*map(F.lit, INSULTS))),
-        F.exists(words, lambda w: w.isin(*learned)) if learned else F.lit(False),
-        F.exists(words, lambda w: w.rlike("^(?:" + "|".join(stems) + ")")) if stems else F.lit(False),
-    ]
+        sums = rows.select("text").mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        return {r.term: r.n for r in sums.where(F.col("n") >= (LEAST_SEEN if among is None else 1)).collect()}
+
+    bad = counts_in(seen.where("toxic > 0"), None)
+    good = counts_in(seen.where("toxic <= 0"), frozenset(bad)) if bad else {}
+    return frozenset(t for t, n in bad.items() if n >= LEAST_SHARE * (n + good.get(t, 0)))
 
 
 def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100) -> dict[int, float]:
@@ -131,29 +141,30 @@ def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100)
     return belief
 
 
-def _pattern(votes: Sequence[Column]) -> Column:
-    return reduce(Column.__add__, [F.when(v, 1 << j).otherwise(0) for j, v in enumerate(votes)])
-
+def _signs(text: str, learned: frozenset[str]) -> tuple[dict[str, int], set[str]]:
+    """Patterns of votes per kind, and what the scorer sees: the distinct words and who raised a hand."""
+    words = WORD.findall(text.lower())
+    distinct = set(words)
+    votes = {"junk": junk_votes(text, words), "abuse": abuse_votes(distinct, learned)}
+    distinct.update(f"{kind}?{j}" for kind, of in votes.items() for j, v in enumerate(of) if v)
+    return {kind: sum(v << j for j, v in enumerate(of)) for kind, of in votes.items()}, distinct
 
-def _terms(words: Column, votes: dict[str, list[Column]]) -> Column:
-    """What the scorer sees of a text: its words, and who raised a hand."""
-    raised = [F.when(v, f"{name}?{j}") for name, of in votes.items() for j, v in enumerate(of)]
-    return F.concat(words, F.array_compact(F.array(*raised)))
 
+def bucket(term: str) -> int:
+    return zlib.crc32(term.encode("utf-8", "replace")) % HASH_BUCKETS
 
-def _hashed(df: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(df)
 
+def fit_scorer(buckets: np.ndarray, rows: np.ndarray, belief: np.ndarray) -> tuple[float, dict[int, float]]:
+    """Bias and weights of a linear scorer: log-odds of bad per bucket, where training documents give enough evidence.
 
-def _fitted(training: DataFrame, name: str) -> LogisticRegressionModel | None:
-    """A sparse linear scorer for one kind of badness, or None if the probable labels are all alike."""
-    belief = F.col(f"{name}_belief")
-    rows = training.select("features", (belief > 0.5).cast("double").alias("label"), F.abs(2 * belief - 1).alias("weight"))
-    if rows.select("label").distinct().count() < 2:
-        return None
-    return LogisticRegression(weightCol="weight", regParam=0.001, elasticNetParam=0.5, maxIter=40, standardization=False,
-                              probabilityCol=f"{name}_probability", rawPredictionCol=f"{name}_raw",
-                              predictionCol=f"{name}_prediction").fit(rows)
+    `buckets` and `rows` name the buckets that each training document holds; `belief` is its probability of being bad.
+    """
+    bad, good = belief.sum() + 0.5, (1 - belief).sum() + 0.5
+    found, at = np.unique(buckets, return_inverse=True)
+    yes, seen = np.bincount(at, belief[rows], len(found)), np.bincount(at, minlength=len(found))
+    odds = np.log((yes + 0.05) / bad) - np.log((seen - yes + 0.05) / good)
+    heavy = (odds >= LEAST_LOG_ODDS) & (seen >= LEAST_EVIDENCE)
+    return math.log(bad / good), dict(zip(found[heavy].tolist(), odds[heavy].tolist()))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -162,48 +173,54 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
     `labels` (`doc_id`, `toxic`) may name some documents as abusive, from which
     further abusive words are learned; without it the fixed list has to do. The
     vote patterns of all documents enter the label model. The scorer is fitted on
-    at most `training_rows` documents, chosen by hash. A null or empty text gets
-    two zeros: it holds nothing bad. Rows are scored alone, so repeated ones get
-    equal scores. All columns of `docs` stay; an equally named one is replaced.
+    about `training_rows` documents at most, chosen by the hash of their text. A
+    null or empty text gets two zeros: it holds nothing bad. Rows are scored
+    alone, so repeated ones get equal scores. All columns of `docs` stay; an
+    equally named one is replaced.
     """
-    known = abusive_terms(docs, labels) if labels is not None else ([], [])
-    row = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    worded = row.withColumn("words", _words(F.col("text")))
-    votes = {"junk": junk_votes(F.col("text"), F.col("words")), "abuse": abuse_votes(F.col("words"), known)}
-    voted = worded.select(*[_pattern(v).alias(name) for name, v in votes.items()])
-    counts = voted.groupBy(*votes).count().collect()  # at most 2^9 patterns
-
-    beliefs = {}
-    for name, of in votes.items():
-        patterns: dict[int, int] = {}
-        for r in counts:
-            patterns[r[name]] = patterns.get(r[name], 0) + r["count"]
-        beliefs[name] = estimate_labels(patterns, len(of)) if patterns else {}
-
-    share = training_rows / max(1, sum(r["count"] for r in counts))
-    sample = worded.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else worded
-    known_belief = lambda name: F.create_map(*[F.lit(x) for pair in beliefs[name].items() for x in pair])
-    training = None
-    if counts:
-        training = materialize(
-            _hashed(sample.limit(training_rows).select(
-                _terms(F.col("words"), votes).alias("terms"),
-                *[known_belief(name)[_pattern(v)].alias(f"{name}_belief") for name, v in votes.items()],
-            )).drop("terms"),
-            "quality-training",
-        )
-    scored = _hashed(worded.select("row", "text", _terms(F.col("words"), votes).alias("terms"))).drop("terms")
-    out = []
-    for name in votes:
-        model = _fitted(training, name) if training is not None else None
-        if model is None:
-            score = F.lit(0.0)
-        else:
-            scored = model.transform(scored).drop(f"{name}_raw", f"{name}_prediction")
-            score = F.when(F.col("text") == "", 0.0).otherwise(vector_to_array(f"{name}_probability")[1])
-        out.append(score.alias(f"{name}_score"))
-    added = [f"{name}_score" for name in votes]
-    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *out)
+    learned = abusive_terms(docs, labels) if labels is not None else frozenset()
+    rows = docs.count()
+    sampled = min(1.0, training_rows / max(rows, 1)) * (1 << 32)
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            junk, abuse, buckets, sketches = [], [], [], []
+            for text in batch.column("text").to_pylist():
+                text = text or ""
+                votes, terms = _signs(text, learned)
+                junk.append(votes["junk"])
+                abuse.append(votes["abuse"])
+                chosen = zlib.crc32(text.encode("utf-8", "replace")) < sampled
+                buckets.append(list({bucket(t) for t in terms}) if chosen else None)
+                sketches.append(sketch(WORD.findall(text.lower())) if chosen else None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(junk, pa.int32()), pa.array(abuse, pa.int32()), pa.array(buckets, pa.list_(pa.int32())), pa.array(sketches, pa.int64())],
+                names=["junk", "abuse", "buckets", "sketch"])
+
+    votes = materialize(docs.select("text").mapInArrow(voted, "junk int, abuse int, buckets array<int>, sketch long"), "quality-votes")
+    # Of copies one trains, so that a large group of them neither outweighs the rest nor outgrows the driver.
+    training = votes.where("sketch IS NOT NULL").dropDuplicates(["sketch"]).select("junk", "abuse", "buckets").toArrow()
+    lists = training.column("buckets").combine_chunks()
+    held, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    scorers = {}
+    for kind, labellers in KINDS.items():
+        belief = estimate_labels({r[kind]: r["count"] for r in votes.groupBy(kind).count().collect()}, labellers)  # at most 2^6 patterns
+        scorers[kind] = fit_scorer(held, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores: dict[str, list[float]] = {kind: [] for kind in KINDS}
+            for text in batch.column("text").to_pylist():
+                held = {bucket(t) for t in _signs(text, learned)[1]} if text else ()
+                for kind, (bias, weights) in scorers.items():
+                    total = bias + sum(weights[b] for b in weights.keys() & held) if text else -math.inf
+                    scores[kind].append(1 / (1 + math.exp(-total)) if total > -500 else 0.0)
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            yield pa.RecordBatch.from_pydict(columns | {f"{kind}_score": pa.array(s, pa.float64()) for kind, s in scores.items()})
+
+    kept = docs.drop(*[f"{kind}_score" for kind in KINDS])
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"{kind}_score double" for kind in KINDS]
+    return kept.mapInArrow(scored, ", ".join(types))
 
 
 def keeps(threshold: float = 0.5) -> Column:
