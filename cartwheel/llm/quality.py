@@ -158,12 +158,14 @@ def fit_scorer(buckets: np.ndarray, rows: np.ndarray, belief: np.ndarray) -> tup
     """Bias and weights of a linear scorer: log-odds of bad per bucket, where training documents give enough evidence.
 
     `buckets` and `rows` name the buckets that each training document holds; `belief` is its probability of being bad.
+    Raised hands need no number of documents: they were written as evidence.
     """
+    hands = [bucket(f"{kind}?{j}") for kind, labellers in KINDS.items() for j in range(labellers)]
     bad, good = belief.sum() + 0.5, (1 - belief).sum() + 0.5
     found, at = np.unique(buckets, return_inverse=True)
     yes, seen = np.bincount(at, belief[rows], len(found)), np.bincount(at, minlength=len(found))
     odds = np.log((yes + 0.05) / bad) - np.log((seen - yes + 0.05) / good)
-    heavy = (odds >= LEAST_LOG_ODDS) & (seen >= LEAST_EVIDENCE)
+    heavy = (odds >= LEAST_LOG_ODDS) & ((seen >= LEAST_EVIDENCE) | np.isin(found, hands))
     return math.log(bad / good), dict(zip(found[heavy].tolist(), odds[heavy].tolist()))
 
 
