@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import materialize
+from cartwheel.llm.token_counts import Remembered
 
 #: Frequent short words of English, German, French and Spanish; prose is full of them.
 FUNCTION_WORDS = frozenset((
@@ -46,12 +49,19 @@ MOST_FALSE_ALARMS = 0.005
 #: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad.
 HASH_BUCKETS, LEAST_EVIDENCE, LEAST_LOG_ODDS = 1 << 24, 12, 3.0
 
-WORD, SYMBOLS, SYMBOL_END, SENTENCE_END = (re.compile(p) for p in (
-    r"[^\W\d_]+", r"[#$%&*|<>{}=~^\\_]+", r"[#$%&*|<>{}=~^\\_](?=\s|$)", r"[^\W\d_][.?!](?=\s|$)"))
+SYMBOLS, SYMBOL_END = (re.compile(p) for p in (r"[#$%&*|<>{}=~^\\_]+", r"[#$%&*|<>{}=~^\\_](?=\s|$)"))
+
+#: What may stand around a word, and how sentences end.
+AROUND_WORDS, SENTENCE_ENDS = string.punctuation + string.digits + "«»„“”‚‘’…¿¡–—", (". ", ".\n", "! ", "!\n", "? ", "?\n")
 
 KINDS = {"junk": 6, "abuse": 3}
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words without what stands around them."""
+    return list(filter(None, [w.strip(AROUND_WORDS) for w in text.lower().split()]))
+
+
 def junk_votes(text: str, words: list[str]) -> tuple[bool, ...]:
     """Labellers for text that is no prose: symbols, words with symbols, loops, shouting, no function words, no sentences."""
     n, parts = len(words), text.split()
@@ -61,7 +71,7 @@ def junk_votes(text: str, words: list[str]) -> tuple[bool, ...]:
         n > 20 and len(set(zip(words, words[1:]))) < 0.6 * n,
         n > 5 and sum(map(str.isupper, parts)) > 0.3 * len(parts),
         n > 20 and sum(map(FUNCTION_WORDS.__contains__, words)) < 0.12 * n,
-        n > 20 and len(SENTENCE_END.findall(text)) < 0.01 * n,
+        n > 20 and sum(map(text.count, SENTENCE_ENDS)) + text.endswith((".", "!", "?")) < 0.01 * n,
     )
 
 
@@ -76,9 +86,15 @@ def sketch(words: list[str]) -> int:
     return min(zlib.crc32(r.encode("utf-8", "replace")) for r in rows)
 
 
+@lru_cache(1)
+def _stems(learned: frozenset[str]) -> list[tuple[int, frozenset[str]]]:
+    """The stems among learned terms, by length."""
+    return [(n, frozenset(t[1:] for t in learned if t[0] == "^" and len(t) == n + 1)) for n in STEMS]
+
+
 def abuse_votes(words: set[str], learned: frozenset[str]) -> tuple[bool, ...]:
     """Labellers for abuse: the fixed list of insults, and words and stems learned from labelled documents."""
-    stems = learned and any(not learned.isdisjoint(["^" + w[:n] for w in words if len(w) > n]) for n in STEMS)
+    stems = learned and any(not of.isdisjoint([w[:n] for w in words if len(w) > n]) for n, of in _stems(learned))
     return not INSULTS.isdisjoint(words), not learned.isdisjoint(words), bool(stems)
 
 
@@ -92,7 +108,7 @@ def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = [sketch(WORD.findall((t or "").lower())) for t in batch.column("text").to_pylist()]
+            sketches = [sketch(words_of(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"text": batch.column("text"), "toxic": batch.column("toxic"), "sketch": pa.array(sketches, pa.int64())})
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -103,7 +119,7 @@ def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
             counts: Counter[str] = Counter()
             for batch in batches:
                 for text in batch.column("text").to_pylist():
-                    terms = terms_of(set(WORD.findall((text or "").lower())))
+                    terms = terms_of(set(words_of(text or "")))
                     counts.update(terms if among is None else terms & among)
             yield pa.RecordBatch.from_pydict({"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
@@ -143,7 +159,7 @@ def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100)
 
 def _signs(text: str, learned: frozenset[str]) -> tuple[dict[str, int], set[str]]:
     """Patterns of votes per kind, and what the scorer sees: the distinct words and who raised a hand."""
-    words = WORD.findall(text.lower())
+    words = words_of(text)
     distinct = set(words)
     votes = {"junk": junk_votes(text, words), "abuse": abuse_votes(distinct, learned)}
     distinct.update(f"{kind}?{j}" for kind, of in votes.items() for j, v in enumerate(of) if v)
@@ -194,7 +210,7 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
                 abuse.append(votes["abuse"])
                 chosen = zlib.crc32(text.encode("utf-8", "replace")) < sampled
                 buckets.append(list({bucket(t) for t in terms}) if chosen else None)
-                sketches.append(sketch(WORD.findall(text.lower())) if chosen else None)
+                sketches.append(sketch(words_of(text)) if chosen else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(junk, pa.int32()), pa.array(abuse, pa.int32()), pa.array(buckets, pa.list_(pa.int32())), pa.array(sketches, pa.int64())],
                 names=["junk", "abuse", "buckets", "sketch"])
@@ -210,10 +226,11 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
         scorers[kind] = fit_scorer(held, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket_of = Remembered(bucket)
         for batch in batches:
             scores: dict[str, list[float]] = {kind: [] for kind in KINDS}
             for text in batch.column("text").to_pylist():
-                held = {bucket(t) for t in _signs(text, learned)[1]} if text else ()
+                held = set(map(bucket_of.__getitem__, _signs(text, learned)[1])) if text else ()
                 for kind, (bias, weights) in scorers.items():
                     total = bias + sum(weights[b] for b in weights.keys() & held) if text else -math.inf
                     scores[kind].append(1 / (1 + math.exp(-total)) if total > -500 else 0.0)
