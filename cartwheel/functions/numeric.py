@@ -36,9 +36,9 @@ def round_ratio(numer: Column, denom: Column, scale: int = 2, precision: int = 3
     denom is 0.
     """
     factor = 10**scale
-    a = (numer * F.lit(factor)).cast(EXACT_INT)
     b = denom.cast(EXACT_INT)
-    safe_b = F.when(b != 0, b)
+    a = (numer * F.lit(factor)).cast(EXACT_INT) * F.when(b < 0, F.lit(-1)).otherwise(F.lit(1))
+    safe_b = F.when(b != 0, F.abs(b))
     units = F.call_function("div", F.abs(a) * F.lit(2) + safe_b, safe_b * F.lit(2))
     signed = F.when(a < 0, -units).otherwise(units)
     return (signed.cast("decimal(20,0)") / F.lit(factor)).cast(f"decimal({precision},{scale})")

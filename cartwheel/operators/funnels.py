@@ -16,6 +16,7 @@ from cartwheel.functions import duck
 from cartwheel.functions.labels import FUNNEL_STAGES, age_group, is_purchase, stage_position
 from cartwheel.functions.numeric import exact_int, pct, round_ratio
 from cartwheel.functions.time import months_index, whole_seconds_between
+from cartwheel.sources.scratch import ensure_checkpoint_dir
 
 
 
@@ -162,12 +163,14 @@ def ordered_session_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STA
     step's one-row-per-session result and keeps the minimum time, so every
     operator is a shuffle join or an algebraic aggregate; adaptive execution
     splits a hot session's partition, and no session is gathered into one list.
-    Each step's result is checkpointed, so the next step and the per-stage
-    counts read it back instead of recomputing the whole chain before it.
+    The stage rows and each step's result are checkpointed, so the events are
+    scanned once and no step recomputes the chain before it.
     """
+    ensure_checkpoint_dir(events.sparkSession)
     base = (
         events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin(*stages))
         .select("session_id", "event_type", "event_time")
+        .checkpoint()
     )
     reached = (
         base.where(F.col("event_type") == stages[0]).groupBy("session_id").agg(F.min("event_time").alias("t")).checkpoint()

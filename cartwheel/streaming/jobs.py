@@ -316,6 +316,10 @@ def start_incremental_ingest(
 
 
 def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole event table as a stream, be it one file or a folder of part files."""
+    folder = f"{data_dir.rstrip('/')}/user_events.parquet"
+    if tables.is_folder(spark, folder):
+        return read_event_stream(spark, folder)
     return read_event_stream(spark, data_dir, "user_events.parquet")
 
 
