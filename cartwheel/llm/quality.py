@@ -14,8 +14,9 @@ import re
 import string
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import materialize
-from cartwheel.llm.token_counts import Remembered
+from cartwheel.llm.token_counts import LONGEST_REMEMBERED, REMEMBERED_TEXTS, Remembered
 
 #: Frequent short words of English, German, French and Spanish; prose is full of them.
 FUNCTION_WORDS = frozenset((
@@ -49,7 +50,9 @@ MOST_FALSE_ALARMS = 0.005
 #: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad.
 HASH_BUCKETS, LEAST_EVIDENCE, LEAST_LOG_ODDS = 1 << 24, 12, 3.0
 
-SYMBOLS, SYMBOL_END = (re.compile(p) for p in (r"[#$%&*|<>{}=~^\\_]+", r"[#$%&*|<>{}=~^\\_](?=\s|$)"))
+#: Characters that prose hardly uses, and runs of them that end a word.
+SYMBOLS = "#$%&*|<>{}=~^\\_"
+SYMBOL_END = re.compile(r"[#$%&*|<>{}=~^\\_]+(?=\s|$)")
 
 #: What may stand around a word, and how sentences end.
 AROUND_WORDS, SENTENCE_ENDS = string.punctuation + string.digits + "«»„“”‚‘’…¿¡–—", (". ", ".\n", "! ", "!\n", "? ", "?\n")
@@ -62,17 +65,21 @@ def words_of(text: str) -> list[str]:
     return list(filter(None, [w.strip(AROUND_WORDS) for w in text.lower().split()]))
 
 
-def junk_votes(text: str, words: list[str]) -> tuple[bool, ...]:
-    """Labellers for text that is no prose: symbols, words with symbols, loops, shouting, no function words, no sentences."""
-    n, parts = len(words), text.split()
-    return (
-        sum(map(len, SYMBOLS.findall(text))) > 0.03 * len(text),
-        len(SYMBOL_END.findall(text)) > 0.1 * len(parts),
-        n > 20 and len(set(zip(words, words[1:]))) < 0.6 * n,
-        n > 5 and sum(map(str.isupper, parts)) > 0.3 * len(parts),
+def junk_votes(text: str, words: list[str]) -> int:
+    """Labellers for text that is no prose, a bit each: symbols, words with symbols, loops, shouting, no function words, no sentences."""
+    n, distinct, symbols = len(words), len(set(words)), sum(map(text.count, SYMBOLS))
+    # Cheap bounds come first: few texts need their symbols, pairs of words or capitals looked at one by one.
+    may_shout = n > 5 and (not text.isascii() or sum(map(text.count, string.ascii_uppercase)) > 0.3 * n)
+    parts = text.split() if symbols > 0.1 * n or may_shout else words
+    votes = (
+        symbols > 0.03 * len(text),
+        symbols > 0.1 * len(parts) and len(SYMBOL_END.findall(text)) > 0.1 * len(parts),
+        n > 20 and distinct - 1 < 0.6 * n and len(set(zip(words, words[1:]))) < 0.6 * n,
+        may_shout and sum(map(str.isupper, parts)) > 0.3 * len(parts),
         n > 20 and sum(map(FUNCTION_WORDS.__contains__, words)) < 0.12 * n,
         n > 20 and sum(map(text.count, SENTENCE_ENDS)) + text.endswith((".", "!", "?")) < 0.01 * n,
     )
+    return sum(v << j for j, v in enumerate(votes))
 
 
 def terms_of(words: set[str]) -> set[str]:
@@ -80,22 +87,39 @@ def terms_of(words: set[str]) -> set[str]:
     return words | {f"^{w[:n]}" for w in words for n in STEMS if len(w) > n}
 
 
+_word_hashes = Remembered(lambda word: zlib.crc32(word.encode("utf-8", "replace")))
+
+
 def sketch(words: list[str]) -> int:
     """The least hash of three words in a row, which copies of a text nearly always share, edited ones too."""
-    rows = map(" ".join, zip(words, words[1:], words[2:])) if len(words) > 2 else [" ".join(words)]
-    return min(zlib.crc32(r.encode("utf-8", "replace")) for r in rows)
+    hashes = np.fromiter(map(_word_hashes.__getitem__, [*words, "", ""]), np.uint64, len(words) + 2)
+    rows = (hashes[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) ^ hashes[2:]
+    mixed = rows[: max(len(words) - 2, 1)] * np.uint64(0x165667B19E3779F9) >> np.uint64(16)
+    return int(mixed.min()) if len(words) else 0
+
+
+class Telling:
+    """Finds what the telling words of a document say; words found to say nothing are skipped together from then on."""
 
+    def __init__(self, meaning: Callable[[str], int | None]):
+        self.meaning, self.silent = meaning, set()
 
-@lru_cache(1)
-def _stems(learned: frozenset[str]) -> list[tuple[int, frozenset[str]]]:
-    """The stems among learned terms, by length."""
-    return [(n, frozenset(t[1:] for t in learned if t[0] == "^" and len(t) == n + 1)) for n in STEMS]
+    def __call__(self, words: set[str]) -> set[int]:
+        said = set()
+        for word in words - self.silent:
+            if (meaning := self.meaning(word)) is not None:
+                said.add(meaning)
+            elif len(word) <= LONGEST_REMEMBERED:
+                if len(self.silent) >= REMEMBERED_TEXTS:
+                    self.silent.clear()
+                self.silent.add(word)
+        return said
 
 
-def abuse_votes(words: set[str], learned: frozenset[str]) -> tuple[bool, ...]:
-    """Labellers for abuse: the fixed list of insults, and words and stems learned from labelled documents."""
-    stems = learned and any(not of.isdisjoint([w[:n] for w in words if len(w) > n]) for n, of in _stems(learned))
-    return not INSULTS.isdisjoint(words), not learned.isdisjoint(words), bool(stems)
+def abuse_hands(word: str, learned: frozenset[str]) -> int | None:
+    """Labellers for abuse that know a word, a bit each: the fixed list of insults, and words and stems learned from labelled documents."""
+    stem = any(len(word) > n and f"^{word[:n]}" in learned for n in STEMS)
+    return (word in INSULTS) | (word in learned) << 1 | stem << 2 or None
 
 
 def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> frozenset[str]:
@@ -157,13 +181,9 @@ def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100)
     return belief
 
 
-def _signs(text: str, learned: frozenset[str]) -> tuple[dict[str, int], set[str]]:
-    """Patterns of votes per kind, and what the scorer sees: the distinct words and who raised a hand."""
-    words = words_of(text)
-    distinct = set(words)
-    votes = {"junk": junk_votes(text, words), "abuse": abuse_votes(distinct, learned)}
-    distinct.update(f"{kind}?{j}" for kind, of in votes.items() for j, v in enumerate(of) if v)
-    return {kind: sum(v << j for j, v in enumerate(of)) for kind, of in votes.items()}, distinct
+def hand_names(votes: dict[str, int]) -> list[str]:
+    """A term for each raised hand, which the scorer sees like a word."""
+    return [f"{kind}?{j}" for kind, labellers in KINDS.items() for j in range(labellers) if votes[kind] >> j & 1]
 
 
 def bucket(term: str) -> int:
@@ -194,30 +214,36 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
     about `training_rows` documents at most, chosen by the hash of their text. A
     null or empty text gets two zeros: it holds nothing bad. Rows are scored
     alone, so repeated ones get equal scores. All columns of `docs` stay; an
-    equally named one is replaced.
+    equally named one is replaced. Rows are stored once with their votes, so that
+    scoring needs no second look at how a text is written.
     """
     learned = abusive_terms(docs, labels) if labels is not None else frozenset()
-    rows = docs.count()
-    sampled = min(1.0, training_rows / max(rows, 1)) * (1 << 32)
+    sampled = min(1.0, training_rows / max(docs.count(), 1)) * (1 << 32)
+    kept = docs.drop(*[f"{kind}_score" for kind in KINDS])
+    whole_row = f"row {kept.select(F.struct('*').alias('row')).schema['row'].dataType.simpleString()}"
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hands = Telling(lambda word: abuse_hands(word, learned))
         for batch in batches:
             junk, abuse, buckets, sketches = [], [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in batch.column("row").field("text").to_pylist():
                 text = text or ""
-                votes, terms = _signs(text, learned)
-                junk.append(votes["junk"])
-                abuse.append(votes["abuse"])
+                words = words_of(text)
+                distinct = set(words)
+                junk.append(junk_votes(text, words))
+                abuse.append(reduce(or_, hands(distinct), 0))
                 chosen = zlib.crc32(text.encode("utf-8", "replace")) < sampled
+                terms = distinct.union(hand_names({"junk": junk[-1], "abuse": abuse[-1]})) if chosen else ()
                 buckets.append(list({bucket(t) for t in terms}) if chosen else None)
-                sketches.append(sketch(words_of(text)) if chosen else None)
+                sketches.append(sketch(words) if chosen else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(junk, pa.int32()), pa.array(abuse, pa.int32()), pa.array(buckets, pa.list_(pa.int32())), pa.array(sketches, pa.int64())],
-                names=["junk", "abuse", "buckets", "sketch"])
+                [batch.column("row"), pa.array(junk, pa.int32()), pa.array(abuse, pa.int32()), pa.array(buckets, pa.list_(pa.int32())), pa.array(sketches, pa.int64())],
+                names=["row", "junk", "abuse", "buckets", "sketch"])
 
-    votes = materialize(docs.select("text").mapInArrow(voted, "junk int, abuse int, buckets array<int>, sketch long"), "quality-votes")
+    rows = kept.select(F.struct("*").alias("row"))
+    votes = materialize(rows.mapInArrow(voted, f"{whole_row}, junk int, abuse int, buckets array<int>, sketch long"), "quality-votes")
     # Of copies one trains, so that a large group of them neither outweighs the rest nor outgrows the driver.
-    training = votes.where("sketch IS NOT NULL").dropDuplicates(["sketch"]).select("junk", "abuse", "buckets").toArrow()
+    training = votes.where("sketch IS NOT NULL").select("junk", "abuse", "buckets", "sketch").dropDuplicates(["sketch"]).toArrow()
     lists = training.column("buckets").combine_chunks()
     held, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     scorers = {}
@@ -226,20 +252,24 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
         scorers[kind] = fit_scorer(held, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket_of = Remembered(bucket)
+        heavy = {b for _, weights in scorers.values() for b in weights}
+
+        def heavy_bucket(part: str) -> int | None:
+            word = part.strip(AROUND_WORDS)
+            return b if word and (b := bucket(word)) in heavy else None
+
+        telling = Telling(heavy_bucket)
         for batch in batches:
             scores: dict[str, list[float]] = {kind: [] for kind in KINDS}
-            for text in batch.column("text").to_pylist():
-                held = set(map(bucket_of.__getitem__, _signs(text, learned)[1])) if text else ()
+            for text, *votes in zip(batch.column("row").field("text").to_pylist(), *[batch.column(kind).to_pylist() for kind in KINDS]):
+                found = telling(set(text.lower().split())).union(map(bucket, hand_names(dict(zip(KINDS, votes))))) if text else ()
                 for kind, (bias, weights) in scorers.items():
-                    total = bias + sum(weights[b] for b in weights.keys() & held) if text else -math.inf
+                    total = bias + sum(weights.get(b, 0.0) for b in sorted(found)) if text else -math.inf
                     scores[kind].append(1 / (1 + math.exp(-total)) if total > -500 else 0.0)
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            yield pa.RecordBatch.from_pydict(columns | {f"{kind}_score": pa.array(s, pa.float64()) for kind, s in scores.items()})
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row")} | {f"{kind}_score": pa.array(s, pa.float64()) for kind, s in scores.items()})
 
-    kept = docs.drop(*[f"{kind}_score" for kind in KINDS])
-    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"{kind}_score double" for kind in KINDS]
-    return kept.mapInArrow(scored, ", ".join(types))
+    types = [whole_row] + [f"{kind}_score double" for kind in KINDS]
+    return votes.select("row", *KINDS).mapInArrow(scored, ", ".join(types)).select("row.*", *[f"{kind}_score" for kind in KINDS])
 
 
 def keeps(threshold: float = 0.5) -> Column:
