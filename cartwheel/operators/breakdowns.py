@@ -2,8 +2,8 @@
 
 Each operator is a grouped aggregate over the event rows (partial aggregation
 before the shuffle), optionally followed by work on the small aggregated
-result. Shares of a grand total use a scalar subquery for the total, so no
-join or single-partition window is needed.
+result. Shares of a grand total take the total from the grouped rows, so the
+events are read once.
 """
 
 from __future__ import annotations

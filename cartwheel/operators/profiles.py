@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.sources.scratch import stored
+
 PROFILE_COLUMNS = (
     "gender",
     "age",
@@ -97,10 +99,10 @@ def events_with_profile_asof(events: DataFrame, updates: DataFrame) -> DataFrame
 
     Versions become validity intervals, so the as-of lookup is an equi-join on
     user_id with a range condition that matches at most one interval. The
-    interval side has a few rows per user; a hot user's events are only on the
-    streamed side, where adaptive execution splits the skewed partition.
+    interval side has a few rows per user and is stored first, so that adaptive
+    execution can split the partition that holds a hot user's events.
     """
-    history = user_profile_history(updates).select(
+    history = stored(user_profile_history(updates), "profile-intervals").select(
         "user_id",
         F.col("valid_from").alias("profile_updated_at"),
         "valid_to",

@@ -20,7 +20,7 @@ from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
 from cartwheel.operators import profiles, quality
 from cartwheel.plans import tables
-from cartwheel.sources.scratch import scratch_path
+from cartwheel.sources.scratch import scratch_path, stored
 from cartwheel.sources.tables import (
     CLEAN_EVENT_COLUMNS,
     USER_EVENTS_SCHEMA,
@@ -75,6 +75,10 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report_path: str) -> DataFrame:
     """Delete every row of erased users from the clean table and report removed rows per user.
 
+    The report adds up over all runs. Each run that removes rows writes a folder
+    under `report_path` named after the rows it removes, so repeating a run that
+    stopped before the removal replaces its figures instead of adding them again.
+
     Normally only the event dates that hold an erased user's rows are
     rewritten: the kept rows of those dates are first written to a staging
     folder (the table cannot be overwritten while it is being read), then
@@ -84,22 +88,31 @@ def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report
     nothing.
     """
     clean = read_clean_table(spark, clean_path)
-    erased = profiles.erased_users(updates)
-    hit = clean.join(erased, "user_id", "left_semi")
-    report = hit.groupBy("user_id").agg(F.count(F.lit(1)).alias("removed_rows"))
-    report.write.mode("overwrite").parquet(report_path)
-    dates = hit.select("event_date").distinct()
-    if dates.isEmpty():
-        return spark.read.parquet(report_path)
+    erased = stored(profiles.erased_users(updates), "erased-users")
+    hit = clean.join(erased, "user_id", "left_semi").groupBy("user_id", "event_date")
+    removed = stored(hit.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("event_id")).alias("rows")), "erased-rows")
+    rows = removed.agg(F.bit_xor("rows").alias("rows")).first().rows
+    if rows is None:
+        return read_erasure_report(spark, report_path)
+    report = removed.groupBy("user_id").agg(F.sum("n").alias("removed_rows"))
+    report.write.mode("overwrite").parquet(f"{report_path}/rows={rows}")
+    dates = removed.groupBy("event_date").agg(F.sum("n").alias("n"))
     kept = clean.join(erased, "user_id", "left_anti")
-    emptied = dates.join(kept.select("event_date").distinct(), "event_date", "left_anti")
+    emptied = clean.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).join(dates, ["event_date", "n"], "left_semi")
     whole_table = not emptied.isEmpty()
     staging = scratch_path(spark, "erase-staging")
     source = kept if whole_table else kept.join(dates, "event_date", "left_semi")
     source.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(clean.schema).parquet(staging).select(*CLEAN_EVENT_COLUMNS)
     write_clean_table(staged, clean_path, only_present_dates=not whole_table)
-    return spark.read.parquet(report_path)
+    return read_erasure_report(spark, report_path)
+
+
+def read_erasure_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """Rows removed per erased user over all runs."""
+    tables.make_dirs(spark, report_path)
+    runs = spark.read.schema("user_id long, removed_rows long").parquet(report_path)
+    return runs.groupBy("user_id").agg(F.sum("removed_rows").alias("removed_rows"))
 
 
 # --------------------------------------------------------------------------- incremental daily KPIs
@@ -115,7 +128,8 @@ class DailyKpiStore:
       so distinct counts stay exact when a user appears in several batches.
       Rows are sorted by day within each file, so reading the touched days
       skips the row groups of other days without a folder per day;
-    * `commits/<id>` written after a batch's figures, marking it complete;
+    * `commits/<id>` written after a batch's figures, marking it complete, and
+      `published/<id>` written once its days are in the daily table;
     * `daily/` the published table: one row per day, so it is small whatever
       the event volume. Each publish writes a new version (kept days of the
       current version plus the recomputed touched days) and then moves the
@@ -123,7 +137,8 @@ class DailyKpiStore:
 
     A batch is identified by the caller (for instance its ingestion range), so
     a restarted job skips committed batches and redoes an interrupted one,
-    overwriting its own folder. Publishing recomputes the touched days from all
+    overwriting its own folder. Every merge also publishes the days of committed
+    batches that a stop kept from being published. Publishing recomputes the touched days from all
     committed batches, so it never double counts and can be repeated.
     """
 
@@ -135,8 +150,22 @@ class DailyKpiStore:
         return tables.list_names(self.spark, f"{self.root}/commits")
 
     def merge(self, batch_id: str, events: DataFrame) -> None:
-        if batch_id in self.committed():
-            return
+        if batch_id not in self.committed():
+            self._commit(batch_id, events)
+        self._publish_pending()
+
+    def _publish_pending(self) -> None:
+        """Publish the days of every committed batch that is not yet published."""
+        pending = sorted(set(self.committed()) - set(tables.list_names(self.spark, f"{self.root}/published")))
+        self.publish(sorted({date for b in pending for date in self._dates(b)}))
+        for b in pending:
+            tables.write_text(self.spark, f"{self.root}/published/{b}", "")
+
+    def _dates(self, batch_id: str) -> list[str]:
+        return json.loads(tables.read_text(self.spark, f"{self.root}/commits/{batch_id}"))["dates"]
+
+    def _commit(self, batch_id: str, events: DataFrame) -> None:
+        """Store the figures of one batch."""
         timed = events.where(F.col("event_time").isNotNull()).withColumn("event_date", F.to_date("event_time"))
         purchase = is_purchase(F.col("event_type"))
         additive = timed.groupBy("event_date").agg(
@@ -164,7 +193,6 @@ class DailyKpiStore:
         rows.sortWithinPartitions("event_date").write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_id}")
         touched = [str(r.event_date) for r in additive.select("event_date").distinct().collect()]
         tables.write_text(self.spark, f"{self.root}/commits/{batch_id}", json.dumps({"dates": touched}))
-        self.publish(touched)
 
     def publish(self, dates: list[str]) -> None:
         """Recompute the given days from every committed batch and replace them in the daily table."""
@@ -190,12 +218,8 @@ class DailyKpiStore:
         tables.publish_version(self.spark, f"{self.root}/daily", daily)
 
     def republish_all(self) -> None:
-        """Recompute every day touched by a committed batch (after a crash between commit and publish)."""
-        dates: set[str] = set()
-        for b in self.committed():
-            text = tables.read_text(self.spark, f"{self.root}/commits/{b}")
-            dates.update(json.loads(text)["dates"] if text else [])
-        self.publish(sorted(dates))
+        """Recompute every day touched by a committed batch."""
+        self.publish(sorted({date for b in self.committed() for date in self._dates(b)}))
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(tables.current_version(self.spark, f"{self.root}/daily")).select(

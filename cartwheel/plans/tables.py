@@ -67,10 +67,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without text files that a stop left half-written."""
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(n for n in names if ".tmp-" not in n)
 
 
 def publish_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +41,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the checkpoint root for a job's own tables."""
     return f"{checkpoint_root(spark)}/cartwheel/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a folder of its own and read it back.
+
+    A join whose side ends in an aggregate or a window inherits that side's
+    partitioning, and adaptive execution then cannot split a hot key. Reading
+    the side from a table lets it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

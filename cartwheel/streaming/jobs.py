@@ -276,28 +276,20 @@ def all_sessions(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFr
 def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
     """Ingest one micro-batch: quarantine bad rows, append event ids not yet in the clean table.
 
-    Redeliveries are recognised by an anti-join with the clean table limited
-    to the event dates of the batch (a redelivery repeats the event, so it has
-    the same date), which partition pruning keeps small. A replayed batch finds
-    its rows already present and appends nothing twice; the quarantine folder of
-    a batch is overwritten.
+    An event id counts once whatever date its copies carry, so redeliveries are
+    recognised by an anti-join with all event ids of the clean table, the only
+    column read from it. A replayed batch finds its rows already present and
+    appends nothing twice; the quarantine folder of a batch is overwritten.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        quality.quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        fresh = quality.clean_events(batch)
-        if tables.exists(spark, clean_path):
-            existing = read_clean_table(spark, clean_path).select("event_id", "event_date")
-            dates = fresh.select("event_date").distinct()
-            existing = existing.join(F.broadcast(dates), "event_date", "left_semi")
-            fresh = fresh.join(existing, ["event_date", "event_id"], "left_anti")
-        # Rows arrive spread by event id; regroup them by date so each date folder
-        # gets a few files rather than one per task.
-        fresh = fresh.select(*CLEAN_EVENT_COLUMNS).hint("rebalance", "event_date")
-        fresh.write.mode("append").partitionBy("event_date").parquet(clean_path)
-    finally:
-        batch.unpersist()
+    quality.quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+    fresh = quality.clean_events(batch)
+    if tables.exists(spark, clean_path):
+        fresh = fresh.join(read_clean_table(spark, clean_path).select("event_id"), "event_id", "left_anti")
+    # Rows arrive spread by event id; regroup them by date so each date folder
+    # gets a few files rather than one per task.
+    fresh = fresh.select(*CLEAN_EVENT_COLUMNS).hint("rebalance", "event_date")
+    fresh.write.mode("append").partitionBy("event_date").parquet(clean_path)
 
 
 def start_incremental_ingest(

@@ -3,6 +3,7 @@ independence, restarts, and agreement between streaming and batch results."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import profiles, quality, timeseries
@@ -56,7 +57,8 @@ def test_erase_laws(spark, odd, scratch):
     assert not [r for r in after_rows if r[1] in erased]
     assert after_rows == [r for r in before_rows if r[1] not in erased]
     assert sum(r.removed_rows for r in report.collect()) == len(before_rows) - len(after_rows)
-    jobs.erase_users(spark, f"{scratch}/clean", updates, f"{scratch}/removed2")
+    again = jobs.erase_users(spark, f"{scratch}/clean", updates, f"{scratch}/removed")
+    assert sum(r.removed_rows for r in again.collect()) == len(before_rows) - len(after_rows)
     assert _rows(jobs.read_clean_table(spark, f"{scratch}/clean")) == after_rows
 
 
@@ -72,10 +74,56 @@ def test_daily_kpi_merge_equals_summary_in_any_batching(spark, odd, scratch):
     # A restart that replays every batch changes nothing.
     for batch_id, batch in jobs.ingestion_batches(events, 5):
         store.merge(batch_id, batch)
-    store.republish_all()
     assert _rows(store.table()) == expected
 
 
+def test_daily_kpi_replay_publishes_what_a_stop_left_out(spark, odd, scratch, monkeypatch):
+    events = read_user_events(spark, odd)
+    batches = jobs.ingestion_batches(events, 2)
+    store = jobs.DailyKpiStore(spark, f"{scratch}/kpi")
+
+    def stop(dates):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "publish", stop)
+        with pytest.raises(InterruptedError):
+            store.merge(*batches[0])
+    for batch in batches:
+        store.merge(*batch)
+    assert _rows(store.table()) == _rows(timeseries.daily_kpi_summary(events))
+
+
+def test_redelivery_with_another_date_adds_no_row(spark, odd, scratch):
+    first = quality.valid_rows(read_user_events(spark, odd)).where("event_time IS NOT NULL").limit(20)
+    later = first.withColumn("event_time", F.expr("event_time - INTERVAL 1 DAY"))
+    for n, batch in enumerate((first, later)):
+        streams.ingest_batch(batch, n, f"{scratch}/clean", f"{scratch}/q")
+    got = jobs.read_clean_table(spark, f"{scratch}/clean")
+    assert _rows(got) == _rows(quality.clean_events(first))
+
+
+def test_hot_user_is_split_in_the_as_of_join(spark, odd):
+    """Made-up events: one user has nearly all of them."""
+    updates = read_profile_updates(spark, odd)
+    user = updates.where("user_id IS NOT NULL").first().user_id
+    events = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").cast("string").alias("event_id"), F.when(F.col("id") % 50 > 0, user).otherwise(F.col("id")).alias("user_id"),
+        F.lit("2024-06-01").cast("timestamp_ntz").alias("event_time"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = profiles.events_with_profile_asof(events, updates)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
 def test_profile_store_order_and_rerun(spark, odd, scratch):
     updates = read_profile_updates(spark, odd)
     expected = _rows(profiles.current_user_profiles(updates))
