@@ -75,7 +75,7 @@ class Items:
     def found_in(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
         """Items that `text` repeats: number, score, and the words between which the best copy lies."""
         words = words_of(text)
-        grams = lambda: zip(*[words[k:] for k in range(SEED_WORDS)])
+        grams = lambda: zip(*[words[k:] for k in range(SEED_WORDS)])
         shared = self.seeds.keys() & grams()
         if not shared:
             return

@@ -37,7 +37,7 @@ def valid_account(value: Column) -> Column:
     """An international bank account number: with its first four characters last and letters as 10 to 35, 1 modulo 97."""
     plain = F.replace(value, F.lit(" "), F.lit(""))
     moved = F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))
-    code = lambda c: F.ascii(c) - F.when(c < "A", 48).otherwise(55)
+    code = lambda c: F.ascii(c) - F.when(c < "A", 48).otherwise(55)
     rest = F.aggregate(
         F.split(moved, ""),
         F.lit(0),

@@ -113,7 +113,7 @@ def trigram_postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(postings: DataFrame, queries: dict[str, list[Clause]]) -> DataFrame:
     """Intersect postings: per text, the rules (`kinds`) whose trigram query holds."""
     holds = F.col("trigrams")
-    has = lambda grams: reduce(Column.__and__, [F.array_contains(holds, g) for g in sorted(grams)])
+    has = lambda grams: reduce(Column.__and__, [F.array_contains(holds, g) for g in sorted(grams)])
     rules = [
         F.when(reduce(Column.__and__, [reduce(Column.__or__, map(has, clause)) for clause in query]), F.lit(kind))
         for kind, query in queries.items()
@@ -143,7 +143,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         texts = texts.withColumn("kinds", F.lit(None).cast("array<string>"))
 
     def of(rank: int, rule: Rule) -> Column:
-        value = lambda s: F.regexp_extract(s["value"], rule.pattern, rule.group) if rule.group else s["value"]
+        value = lambda s: F.regexp_extract(s["value"], rule.pattern, rule.group) if rule.group else s["value"]
         spans = F.transform(
             F.filter(located(F.col("text"), rule.pattern), lambda s: F.length(value(s)) >= rule.least),
             lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(rule.kind).alias("kind"), s["value"]),

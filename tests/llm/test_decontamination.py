@@ -11,7 +11,7 @@ from tests.llm.helpers import DOC_SCHEMA, documents, with_clashing_columns
 def corpus():
     rng = random.Random(4)
     vocabulary = [f"w{int(rng.paretovariate(0.6))}" for _ in range(4000)]
-    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
     items = [prose(rng.randint(15, 40)) for _ in range(12)] + ["too short", "", None]
     texts = [prose(300) for _ in range(20)] + [None, "", "w1 " * 20000]
     for item in items[:12]:
