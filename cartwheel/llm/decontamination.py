@@ -85,7 +85,7 @@ class Items:
                 for i, offset in self.seeds[gram]:
                     places[i].add(at - offset)
         for i, starts in places.items():
-            item, best, done = self.items[i][1], (0, 0, 0), -1
+            item, best, done = self.items[i][1], (0, 0, 0), -math.inf  # a copy without the item's first words starts before the text
             slack = len(item) // 2
             for start in sorted(starts):
                 if start <= done:

@@ -52,3 +52,11 @@ def test_several_passes_and_odd_rows(spark, monkeypatch):
     assert without_leaks(docs, benchmark).count() == 0
     assert without_leaks(docs, benchmark.limit(0)).count() == 3
     assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_copy_without_its_first_words_opens_the_document(spark):
+    item = "a b c d e f g h i j"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [item[2:] + " and more text", item[4:], item])
+    assert sorted((r.doc_id, r.score, r.first_word) for r in find_leaks(docs, benchmark).collect()) == [(0, 0.9, 0), (1, 0.8, 0), (2, 1.0, 0)]
+    assert without_leaks(docs, benchmark).count() == 0
