@@ -44,8 +44,12 @@ LABELLED_ROWS, TRAINING_ROWS = 20_000, 20_000
 #: abusive ones at this share or more.
 STEMS, LEAST_SEEN, LEAST_SHARE = (5, 6, 7), 6, 0.9
 
-#: Labellers are written to be sure of what they say: on good documents they raise their hands at this rate at most.
-MOST_FALSE_ALARMS = 0.005
+#: Labellers are written to be sure of what they say: the label model expects this rate of false alarms, a belief that
+#: weighs as much as this many documents and gives way to what the corpus shows.
+FALSE_ALARMS, FALSE_ALARMS_WEIGHT = 0.005, 100
+
+#: A text with a lower share of function words, or fewer different ones, is in a language that their labeller does not know.
+KNOWN_LANGUAGE, KNOWN_WORDS = 0.03, 4
 
 #: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad.
 HASH_BUCKETS, LEAST_EVIDENCE, LEAST_LOG_ODDS = 1 << 24, 12, 3.0
@@ -57,7 +61,9 @@ SYMBOL_END = re.compile(r"[#$%&*|<>{}=~^\\_]+(?=\s|$)")
 #: What may stand around a word, and how sentences end.
 AROUND_WORDS, SENTENCE_ENDS = string.punctuation + string.digits + "«»„“”‚‘’…¿¡–—", (". ", ".\n", "! ", "!\n", "? ", "?\n")
 
-KINDS = {"junk": 6, "abuse": 3}
+#: Labellers of each kind, and the place of the one that looks for function words.
+KINDS = {"junk": 7, "abuse": 3}
+FUNCTION_WORDS_HAND = 4
 
 
 def words_of(text: str) -> list[str]:
@@ -66,20 +72,28 @@ def words_of(text: str) -> list[str]:
 
 
 def junk_votes(text: str, words: list[str]) -> int:
-    """Labellers for text that is no prose, a bit each: symbols, words with symbols, loops, shouting, no function words, no sentences."""
+    """Labellers for text that is no prose, a bit each: symbols, words with symbols, loops, shouting, few function words, no sentences, little but loops.
+
+    The labeller of function words abstains on languages it does not know, which sets its bit among the abstentions above.
+    """
     n, distinct, symbols = len(words), len(set(words)), sum(map(text.count, SYMBOLS))
     # Cheap bounds come first: few texts need their symbols, pairs of words or capitals looked at one by one.
     may_shout = n > 5 and (not text.isascii() or sum(map(text.count, string.ascii_uppercase)) > 0.3 * n)
     parts = text.split() if symbols > 0.1 * n or may_shout else words
+    pairs = len(set(zip(words, words[1:]))) if n > 20 and distinct - 1 < 0.6 * n else n
+    function_words = sum(map(FUNCTION_WORDS.__contains__, words)) if n > 20 else n
+    few = function_words < 0.12 * n
+    foreign = few and (function_words < KNOWN_LANGUAGE * n or len(FUNCTION_WORDS.intersection(words)) < KNOWN_WORDS)
     votes = (
         symbols > 0.03 * len(text),
         symbols > 0.1 * len(parts) and len(SYMBOL_END.findall(text)) > 0.1 * len(parts),
-        n > 20 and distinct - 1 < 0.6 * n and len(set(zip(words, words[1:]))) < 0.6 * n,
+        pairs < 0.6 * n,
         may_shout and sum(map(str.isupper, parts)) > 0.3 * len(parts),
-        n > 20 and sum(map(FUNCTION_WORDS.__contains__, words)) < 0.12 * n,
+        few and not foreign,
         n > 20 and sum(map(text.count, SENTENCE_ENDS)) + text.endswith((".", "!", "?")) < 0.01 * n,
+        pairs < 0.3 * n,
     )
-    return sum(v << j for j, v in enumerate(votes))
+    return sum(v << j for j, v in enumerate(votes)) | foreign << KINDS["junk"] + FUNCTION_WORDS_HAND
 
 
 def terms_of(words: set[str]) -> set[str]:
@@ -158,25 +172,27 @@ def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
 def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100) -> dict[int, float]:
     """Probability that a document is bad, per pattern of votes (bit j: labeller j raised its hand).
 
-    `patterns` counts the documents of each pattern, at most 2^labellers. EM
-    estimates the share of bad documents and each labeller's hit and false-alarm
-    rate, assuming that labellers err independently. It starts from the belief
-    that a document with any vote is probably bad.
+    `patterns` counts the documents of each pattern. Bit `labellers` + j says that
+    labeller j abstained, which speaks neither way. EM estimates the share of bad
+    documents and each labeller's hit and false-alarm rate, assuming that labellers
+    err independently. It starts from the belief that a document with any vote is
+    probably bad.
     """
-    total = sum(patterns.values())
-    belief = {p: 0.9 if p else 0.01 for p in patterns}
+    total, hands = sum(patterns.values()), (1 << labellers) - 1
+    belief = {p: 0.9 if p & hands else 0.01 for p in patterns}
     for _ in range(rounds):
-        bad = sum(n * belief[p] for p, n in patterns.items())
-        prior = (bad + 0.1) / (total + 1)
+        prior = (sum(n * belief[p] for p, n in patterns.items()) + 0.1) / (total + 1)
         rates = []
         for j in range(labellers):
-            hits = sum(n * belief[p] for p, n in patterns.items() if p >> j & 1)
-            alarms = sum(n * (1 - belief[p]) for p, n in patterns.items() if p >> j & 1)
-            rates.append(((hits + 0.5) / (bad + 1), min((alarms + 0.01) / (total - bad + 1), MOST_FALSE_ALARMS)))
+            judged = [(p >> j & 1, n * belief[p], n * (1 - belief[p])) for p, n in patterns.items() if not p >> labellers + j & 1]
+            hits, alarms = sum(bad for raised, bad, _ in judged if raised), sum(good for raised, _, good in judged if raised)
+            rates.append(((hits + 0.5) / (sum(bad for _, bad, _ in judged) + 1),
+                          (alarms + FALSE_ALARMS * FALSE_ALARMS_WEIGHT) / (sum(good for _, _, good in judged) + FALSE_ALARMS_WEIGHT)))
         for p in patterns:
             yes, no = prior, 1 - prior
             for j, (hit, alarm) in enumerate(rates):
-                yes, no = (yes * hit, no * alarm) if p >> j & 1 else (yes * (1 - hit), no * (1 - alarm))
+                if not p >> labellers + j & 1:
+                    yes, no = (yes * hit, no * alarm) if p >> j & 1 else (yes * (1 - hit), no * (1 - alarm))
             belief[p] = yes / (yes + no)
     return belief
 
@@ -248,7 +264,7 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
     held, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     scorers = {}
     for kind, labellers in KINDS.items():
-        belief = estimate_labels({r[kind]: r["count"] for r in votes.groupBy(kind).count().collect()}, labellers)  # at most 2^6 patterns
+        belief = estimate_labels({r[kind]: r["count"] for r in votes.groupBy(kind).count().collect()}, labellers)  # at most 2^8 patterns
         scorers[kind] = fit_scorer(held, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

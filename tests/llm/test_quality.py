@@ -26,6 +26,30 @@ def test_label_model_recovers_hidden_labels():
     assert estimate_labels({0: 5}, 3)[0] < 0.5
 
 
+def test_label_model_lets_a_labeller_be_wrong_about_a_whole_source():
+    """The third labeller raises its hand on a clean third of all documents, the others agree on the bad ones."""
+    belief = estimate_labels({0: 6000, 0b011: 500, 0b001: 50, 0b111: 200, 0b100: 3300}, 3)
+    assert belief[0b100] < 0.1 and belief[0b011] > 0.9 and belief[0b111] > 0.9
+
+
+def made_up_prose(rng: random.Random, words: str, sentences: int) -> str:
+    return " ".join(" ".join(rng.choices(words.split(), k=9)).capitalize() + "." for _ in range(sentences))
+
+
+ENGLISH = "the the of and to in is it that with a river house morning people walked slowly garden letter winter children bread window told"
+POLISH = ("w i z na do się nie rzeka dom rano ludzie szli powoli ogród list zima dzieci chleb okno mówił kiedy woda babcia słońce "
+          "żeby tylko przez wieś droga stary las")
+
+
+def test_clean_source_in_another_language_stays(spark):
+    rng = random.Random(3)
+    # Symbols between the words are made up for the test as junk.
+    junk = [" ".join(f"{w}{rng.choice(('###', '$$$', '%%%'))}" for w in rng.choices(ENGLISH.split(), k=60)) for _ in range(30)]
+    texts = [made_up_prose(rng, ENGLISH, 12) for _ in range(370)] + [made_up_prose(rng, POLISH, 12) for _ in range(200)] + junk
+    kept = {r.doc_id: r.kept for r in quality_report(documents(spark, texts)).collect()}
+    assert all(kept[i] for i in range(570)) and not any(kept[i] for i in range(570, 600))
+
+
 def test_held_out_labels(spark, sf001):
     """Only half of the labels reach the classifier; the others measure it."""
     docs, labels = (read_corpus_table(spark, sf001, n) for n in ("documents", "labels"))
