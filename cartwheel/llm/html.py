@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,10 +33,24 @@ BLOCKS = frozenset(
 NEVER = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
-#: Words in class names, ids and roles that mark what is not main text.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|masthead|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Words that mark what is not main text as a class name, id or role, and words that may stand beside them in such a
+#: name. Any other word gives the name another meaning: `no-sidebar`, `has-cookie-notice`, `related-work`.
+COMMENTS = r"comments?|replies"
+MARKS = (
+    r"ads?|advert[^\W_]*|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|masthead|menu|nav[^\W_]*|newsletter|"
+    r"notice|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget")
+BESIDE_MARKS = (
+    r"area|articles?|bar|block|body|bottom|box|buttons?|consent|container|content|div|form|global|group|header|icons?|inner|items?|"
+    r"left|links?|list|main|media|page|panel|posts?|primary|right|secondary|section|signup|site|slot|top|unit|wrap|wrapper|\d+")
+
+
+def _name_of(marks: str) -> re.Pattern[str]:
+    """Finds a whole name that holds one of `marks`, with nothing but other marks and what may stand beside them."""
+    beside = f"{COMMENTS}|{MARKS}|{BESIDE_MARKS}"
+    return re.compile(rf"(?<!\S)(?:(?:{beside})[_-]+)*(?:{marks})(?:[_-]+(?:{beside}))*(?!\S)", re.I)
+
+
+MARKED, MARKED_COMMENTS = _name_of(f"{COMMENTS}|{MARKS}"), _name_of(COMMENTS)
 
 #: Elements whose subtrees may be template; rows and items go with their table or list.
 COUNTED = BLOCKS - frozenset("body br dd dt hr html legend li option p tbody td tfoot th thead tr".split())
@@ -55,6 +70,14 @@ class Element:
         self.tag, self.marks, self.children, self.hash = tag, marks, [], 0
 
 
+@lru_cache(1 << 14)
+def _is_furniture(tag: str, marks: str) -> bool:
+    """Whether an element's names say that it is not main text. Those of a whole page or article tell of its layout, unless it is a comment."""
+    if not marks or tag in ("html", "body", "main"):
+        return False
+    return bool((MARKED_COMMENTS if tag == "article" else MARKED).search(marks))
+
+
 class Page(HTMLParser):
     """A forgiving tree of a page; element hashes are complete once an element is closed."""
 
@@ -110,9 +133,9 @@ class Page(HTMLParser):
             found, todo = [], [self.root]
             while todo:
                 element = todo.pop()
-                if element.tag == tag and not MARKS.search(element.marks):
+                if element.tag == tag and not _is_furniture(tag, element.marks):
                     found.append(element)
-                elif element.tag not in NEVER and not MARKS.search(element.marks):
+                elif element.tag not in NEVER and not _is_furniture(element.tag, element.marks):
                     todo += [c for c in reversed(element.children) if isinstance(c, Element)]
             if found:
                 return found
@@ -128,7 +151,7 @@ def _text(roots: list[Element], template: frozenset[int]) -> str:
         node = todo.pop()
         if isinstance(node, str):
             pieces.append(node)
-        elif node.hash not in template and node.tag not in never and not (node.marks and MARKS.search(node.marks)):
+        elif node.hash not in template and node.tag not in never and not _is_furniture(node.tag, node.marks):
             edge = [" "] if node.tag in BLOCKS else []
             todo += [*edge, *reversed(node.children), *edge]
     return " ".join("".join(pieces).split())

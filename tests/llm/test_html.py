@@ -32,6 +32,18 @@ def test_articles_keep_quoted_passages_and_lose_furniture(spark):
     assert found == {i: f"Title {i} One two three A quote that every article has" for i in range(8)}
 
 
+def test_names_that_only_mention_furniture_keep_their_text(spark):
+    bodies = [
+        "<body class='post no-sidebar'><p>Text</p><div class='site-sidebar'>x</div>",
+        "<body class='has-cookie-notice'><div>Top</div><article class='post related'>Text<div class='cookie-notice'>x</div></article>",
+        "<body><main class='menu'><section id='related-work'>Text</section><ul class='wide social_links'><li>x</ul></main>",
+        "<body><article>Text</article><article class='comment-body' id='div-comment-7'>x</article>",
+    ]
+    rows = [(i, f"http://{i}.example/", f"<html class='nav'>{b}</html>", None) for i, b in enumerate(bodies)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict.fromkeys(range(len(bodies)), "Text")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "", None), (2, "x", "plain é &am", None), (3, "x", "<![if x]>a</p></div><p", None),
             (4, "x", "<b>" * 20000 + "deep", None), (5, "x", "<article>" + "long text " * 50000, None)]
