@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import materialize
 
-#: A subtree belongs to the template if this many pages of a host with different main parts have it, and this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.01
+#: A subtree belongs to the template if this many pages of a host with different main parts have it, and this share of
+#: all its pages with different main parts.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -52,8 +53,8 @@ def _name_of(marks: str) -> re.Pattern[str]:
 
 MARKED, MARKED_COMMENTS = _name_of(f"{COMMENTS}|{MARKS}"), _name_of(COMMENTS)
 
-#: Elements whose subtrees may be template; rows and items go with their table or list.
-COUNTED = BLOCKS - frozenset("body br dd dt hr html legend li option p tbody td tfoot th thead tr".split())
+#: Elements whose subtrees may be template; rows and items go with their table or list. Headings and quotes recur in texts too.
+COUNTED = BLOCKS - frozenset("blockquote body br dd dt h1 h2 h3 h4 h5 h6 hr html legend li option p pre tbody td tfoot th thead tr".split())
 
 #: An open element on the left ends where one on the right begins.
 ENDS = {
@@ -182,17 +183,18 @@ def site_templates(pages: DataFrame) -> DataFrame:
                     inside.add(id(element))
                     todo += [c for c in element.children if isinstance(c, Element)]
                 own = {e.hash for e in page.elements if e.tag in COUNTED and id(e) not in inside}
-                hosts += [host] * len(own)
-                hashes += own
-                bodies += [body] * len(own)
+                hosts += [host] * (len(own) + 1)
+                hashes += [None, *own]  # the row without a subtree counts the page
+                bodies += [body] * (len(own) + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (hashes, bodies))], names=["host", "subtree", "body"])
+                [pa.array(hosts, pa.string()), *(pa.array(x, pa.uint64()).view(pa.int64()) for x in (hashes, bodies))], names=["host", "subtree", "body"])
 
     seen = pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, body long")
     # A sketch of the distinct pages is enough to tell a template from a single text, and small for any host.
-    counts = seen.groupBy("host", "subtree").agg(F.approx_count_distinct("body", 0.05).alias("pages"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    common = counts.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    counts = seen.groupBy("host", "subtree").agg(F.approx_count_distinct("body", 0.05).alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    counts = materialize(counts, "subtree-pages")
+    sizes = counts.where("subtree IS NULL").select(F.col("host").alias("site"), F.col("pages").alias("site_pages"))
+    common = counts.where("subtree IS NOT NULL").join(sizes, F.col("host").eqNullSafe(F.col("site"))).where(F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages"))
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 

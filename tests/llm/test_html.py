@@ -44,6 +44,15 @@ def test_names_that_only_mention_furniture_keep_their_text(spark):
     assert found == dict.fromkeys(range(len(bodies)), "Text")
 
 
+def test_template_is_what_most_different_pages_have(spark):
+    quoted = "<h2>Summary</h2><blockquote>Said before</blockquote>"
+    rows = [(i, "http://a.example/", page(f"{MENU}{quoted}<div>Story {i}</div>{'<div>Shared</div>' if i < 4 else ''}"), None) for i in range(12)]
+    rows += [(100 + i, "http://b.example/", page(f"{MENU}<div>Story {min(i, 5)}</div>"), None) for i in range(1000)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in range(12)] == [f"Summary Said before Story {i}{' Shared' if i < 4 else ''}" for i in range(12)]
+    assert all(found[100 + i] == f"Story {min(i, 5)}" for i in range(1000))
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "", None), (2, "x", "plain é &am", None), (3, "x", "<![if x]>a</p></div><p", None),
             (4, "x", "<b>" * 20000 + "deep", None), (5, "x", "<article>" + "long text " * 50000, None)]
