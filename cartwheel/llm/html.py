@@ -166,8 +166,9 @@ def host_of(url: Column) -> Column:
 def site_templates(pages: DataFrame) -> DataFrame:
     """Per `host`: `template`, the hashes of the subtrees that recur on its pages.
 
-    `pages` has `host` and `html`. Copies of a page count once, and nothing inside
-    an article is template, however often it is quoted.
+    `pages` has `host` and `html`. Copies of a page count once. Inside an article
+    only elements with a class, id or role can be template, such as a subscription
+    box; plain ones are passages, however often they are quoted.
     """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +183,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
                     element = todo.pop()
                     inside.add(id(element))
                     todo += [c for c in element.children if isinstance(c, Element)]
-                own = {e.hash for e in page.elements if e.tag in COUNTED and id(e) not in inside}
+                own = {e.hash for e in page.elements if e.tag in COUNTED and (e.marks or id(e) not in inside)}
                 hosts += [host] * (len(own) + 1)
                 hashes += [None, *own]  # the row without a subtree counts the page
                 bodies += [body] * (len(own) + 1)

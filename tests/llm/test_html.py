@@ -53,6 +53,14 @@ def test_template_is_what_most_different_pages_have(spark):
     assert all(found[100 + i] == f"Story {min(i, 5)}" for i in range(1000))
 
 
+def test_boxes_that_all_articles_have_go(spark):
+    box = "<div class='stay-tuned'><h3>Like it?</h3><p>Get our letter</p></div>"
+    rows = [(i, "http://a.example/", page(f"<article><h1>Story {i}</h1><p>Told</p>{box}<h2 class='x'>End</h2></article>"), None) for i in range(8)]
+    rows += [(20, "http://b.example/", page(f"<article>Alone {box}</article>"), None)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"Story {i} Told End" for i in range(8)} | {20: "Alone Like it? Get our letter"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "", None), (2, "x", "plain é &am", None), (3, "x", "<![if x]>a</p></div><p", None),
             (4, "x", "<b>" * 20000 + "deep", None), (5, "x", "<article>" + "long text " * 50000, None)]
