@@ -3,8 +3,8 @@
 Overlapping heuristic labellers each raise a hand for what they take for junk or
 for abuse. Expectation-maximisation estimates from their agreement alone how
 often each is right and wrong, which turns every pattern of raised hands into a
-probability. These probable labels train a linear scorer over hashed words,
-which then scores every whole document.
+probability. These probable labels train a scorer over hashed words, which weighs
+how often a document uses telling words for its length.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ import math
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,15 @@ FUNCTION_WORDS = frozenset((
     "con del el es las los no por se su y una como más"
 ).split())
 
-#: English insults that the first abuse labeller knows.
-INSULTS = frozenset("clown disgusting dumb idiot loser moron pathetic scum stupid trash worthless".split())
+#: English insults that the first abuse labeller knows, the share of a text's words from which a labeller calls it abusive,
+#: and the longest text, in words, that a single one makes abusive.
+INSULTS = frozenset((
+    "arsehole asshole bastard bitch blockhead brainless bozo buffoon chump clueless coward creep cretin crybaby degenerate despicable dickhead dimwit "
+    "dipshit douchebag dumb dumbass dunce fool freak fuckwit goon halfwit hypocrite idiot idiotic idiots ignoramus imbecile jackass jerk knucklehead "
+    "lowlife loser losers lunatic maggot moron moronic morons motherfucker nitwit numbskull parasite pathetic pervert prick psycho repulsive scoundrel "
+    "scum scumbag shithead simpleton sleazebag slob snob stupid swine thug tosser traitor twat twit vermin wanker weirdo whore wimp worthless wretch"
+).split())
+LEAST_ABUSE, LONGEST_FOR_ONE = 0.0025, 100
 
 #: Labelled documents read at most to learn more abusive words, and documents at most to train the scorer on.
 LABELLED_ROWS, TRAINING_ROWS = 20_000, 20_000
@@ -51,9 +57,12 @@ FALSE_ALARMS, FALSE_ALARMS_WEIGHT = 0.005, 100
 #: A text with a lower share of function words, or fewer different ones, is in a language that their labeller does not know.
 KNOWN_LANGUAGE, KNOWN_WORDS = 0.03, 4
 
-#: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad.
+#: Buckets for hashed words, and the evidence that gives a bucket a weight: training documents, and log-odds of bad or good.
 HASH_BUCKETS, LEAST_EVIDENCE, LEAST_LOG_ODDS = 1 << 24, 12, 3.0
 
+#: Borders between classes of documents by their mean weight per word, and documents that a class or bucket seems to have had before any was read.
+WEIGHT_CLASSES, PRIOR_DOCUMENTS = (-0.1, -0.02, 0.02, 0.05, 0.1, 0.2), 5
+
 #: Characters that prose hardly uses, and runs of them that end a word.
 SYMBOLS = "#$%&*|<>{}=~^\\_"
 SYMBOL_END = re.compile(r"[#$%&*|<>{}=~^\\_]+(?=\s|$)")
@@ -118,11 +127,11 @@ class Telling:
     def __init__(self, meaning: Callable[[str], int | None]):
         self.meaning, self.silent = meaning, set()
 
-    def __call__(self, words: set[str]) -> set[int]:
-        said = set()
+    def __call__(self, words: set[str]) -> dict[str, int]:
+        said = {}
         for word in words - self.silent:
             if (meaning := self.meaning(word)) is not None:
-                said.add(meaning)
+                said[word] = meaning
             elif len(word) <= LONGEST_REMEMBERED:
                 if len(self.silent) >= REMEMBERED_TEXTS:
                     self.silent.clear()
@@ -136,6 +145,13 @@ def abuse_hands(word: str, learned: frozenset[str]) -> int | None:
     return (word in INSULTS) | (word in learned) << 1 | stem << 2 or None
 
 
+def abuse_votes(words: list[str], known: dict[str, int]) -> int:
+    """Labellers, a bit each, that know enough of the words for the length of the text."""
+    times = Counter(filter(known.__contains__, words)) if known else {}
+    heard = [sum(n for w, n in times.items() if known[w] >> j & 1) for j in range(KINDS["abuse"])]
+    return sum((n >= (1 if len(words) <= LONGEST_FOR_ONE else max(2, LEAST_ABUSE * len(words)))) << j for j, n in enumerate(heard))
+
+
 def abusive_terms(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> frozenset[str]:
     """Words and stems that labelled documents use almost only when they are abusive.
 
@@ -197,28 +213,31 @@ def estimate_labels(patterns: dict[int, int], labellers: int, rounds: int = 100)
     return belief
 
 
-def hand_names(votes: dict[str, int]) -> list[str]:
-    """A term for each raised hand, which the scorer sees like a word."""
-    return [f"{kind}?{j}" for kind, labellers in KINDS.items() for j in range(labellers) if votes[kind] >> j & 1]
-
-
 def bucket(term: str) -> int:
     return zlib.crc32(term.encode("utf-8", "replace")) % HASH_BUCKETS
 
 
-def fit_scorer(buckets: np.ndarray, rows: np.ndarray, belief: np.ndarray) -> tuple[float, dict[int, float]]:
-    """Bias and weights of a linear scorer: log-odds of bad per bucket, where training documents give enough evidence.
+def log_odds(bad: np.ndarray, good: np.ndarray, all_bad: float, all_good: float) -> np.ndarray:
+    """What it tells to be among `bad` of all bad documents and `good` of all good ones; little if these are few."""
+    share = (all_bad + 0.5) / (all_bad + all_good + 1)
+    more_bad, more_good = PRIOR_DOCUMENTS * share, PRIOR_DOCUMENTS * (1 - share)
+    return np.log((bad + more_bad) / (all_bad + more_bad)) - np.log((good + more_good) / (all_good + more_good))
+
+
+def fit_scorer(buckets: np.ndarray, times: np.ndarray, rows: np.ndarray, belief: np.ndarray) -> tuple[dict[int, float], list[float]]:
+    """Weights of the buckets that tell bad documents from good ones, and the log-odds of bad for each class of mean weight per word.
 
-    `buckets` and `rows` name the buckets that each training document holds; `belief` is its probability of being bad.
-    Raised hands need no number of documents: they were written as evidence.
+    `buckets`, `times` and `rows` say how often each training document uses each bucket; `belief` is its probability of being bad.
     """
-    hands = [bucket(f"{kind}?{j}") for kind, labellers in KINDS.items() for j in range(labellers)]
-    bad, good = belief.sum() + 0.5, (1 - belief).sum() + 0.5
+    bad, good = belief.sum(), (1 - belief).sum()
     found, at = np.unique(buckets, return_inverse=True)
     yes, seen = np.bincount(at, belief[rows], len(found)), np.bincount(at, minlength=len(found))
-    odds = np.log((yes + 0.05) / bad) - np.log((seen - yes + 0.05) / good)
-    heavy = (odds >= LEAST_LOG_ODDS) & ((seen >= LEAST_EVIDENCE) | np.isin(found, hands))
-    return math.log(bad / good), dict(zip(found[heavy].tolist(), odds[heavy].tolist()))
+    odds = log_odds(yes, seen - yes, bad, good)
+    heavy = (np.abs(odds) >= LEAST_LOG_ODDS) & (seen >= LEAST_EVIDENCE)
+    sums, words = (np.bincount(rows, w, len(belief)) for w in (times * np.where(heavy, odds, 0.0)[at], times))
+    classes = np.searchsorted(WEIGHT_CLASSES, sums / np.maximum(words, 1))
+    bad_in, good_in = (np.bincount(classes, b, len(WEIGHT_CLASSES) + 1) for b in (belief, 1 - belief))
+    return dict(zip(found[heavy].tolist(), odds[heavy].tolist())), log_odds(bad_in, good_in, bad, good).tolist()
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -241,34 +260,38 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hands = Telling(lambda word: abuse_hands(word, learned))
         for batch in batches:
-            junk, abuse, buckets, sketches = [], [], [], []
+            junk, abuse, lengths, buckets, times, sketches = [], [], [], [], [], []
             for text in batch.column("row").field("text").to_pylist():
                 text = text or ""
                 words = words_of(text)
-                distinct = set(words)
                 junk.append(junk_votes(text, words))
-                abuse.append(reduce(or_, hands(distinct), 0))
+                abuse.append(abuse_votes(words, hands(set(words))))
+                lengths.append(len(words))
                 chosen = zlib.crc32(text.encode("utf-8", "replace")) < sampled
-                terms = distinct.union(hand_names({"junk": junk[-1], "abuse": abuse[-1]})) if chosen else ()
-                buckets.append(list({bucket(t) for t in terms}) if chosen else None)
+                counts = Counter(words) if chosen else {}
+                buckets.append(list(map(bucket, counts)) if chosen else None)
+                times.append(list(counts.values()) if chosen else None)
                 sketches.append(sketch(words) if chosen else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(junk, pa.int32()), pa.array(abuse, pa.int32()), pa.array(buckets, pa.list_(pa.int32())), pa.array(sketches, pa.int64())],
-                names=["row", "junk", "abuse", "buckets", "sketch"])
+                [batch.column("row"), *(pa.array(x, pa.int32()) for x in (junk, abuse, lengths)),
+                 *(pa.array(x, pa.list_(pa.int32())) for x in (buckets, times)), pa.array(sketches, pa.int64())],
+                names=["row", "junk", "abuse", "length", "buckets", "times", "sketch"])
 
     rows = kept.select(F.struct("*").alias("row"))
-    votes = materialize(rows.mapInArrow(voted, f"{whole_row}, junk int, abuse int, buckets array<int>, sketch long"), "quality-votes")
+    votes = materialize(rows.mapInArrow(voted, f"{whole_row}, junk int, abuse int, length int, buckets array<int>, times array<int>, sketch long"), "quality-votes")
     # Of copies one trains, so that a large group of them neither outweighs the rest nor outgrows the driver.
-    training = votes.where("sketch IS NOT NULL").select("junk", "abuse", "buckets", "sketch").dropDuplicates(["sketch"]).toArrow()
+    training = votes.where("sketch IS NOT NULL").select("junk", "abuse", "buckets", "times", "sketch").dropDuplicates(["sketch"]).toArrow()
     lists = training.column("buckets").combine_chunks()
-    held, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    held, times = lists.flatten().to_numpy(), training.column("times").combine_chunks().flatten().to_numpy()
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     scorers = {}
     for kind, labellers in KINDS.items():
         belief = estimate_labels({r[kind]: r["count"] for r in votes.groupBy(kind).count().collect()}, labellers)  # at most 2^8 patterns
-        scorers[kind] = fit_scorer(held, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
+        votes_say = {p: math.log(max(b, 1e-9) / max(1 - b, 1e-9)) for p, b in belief.items()}
+        scorers[kind] = votes_say, *fit_scorer(held, times, owner, np.array([belief[p] for p in training.column(kind).to_pylist()], float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heavy = {b for _, weights in scorers.values() for b in weights}
+        heavy = {b for _, weights, _ in scorers.values() for b in weights}
 
         def heavy_bucket(part: str) -> int | None:
             word = part.strip(AROUND_WORDS)
@@ -277,15 +300,18 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, training_row
         telling = Telling(heavy_bucket)
         for batch in batches:
             scores: dict[str, list[float]] = {kind: [] for kind in KINDS}
-            for text, *votes in zip(batch.column("row").field("text").to_pylist(), *[batch.column(kind).to_pylist() for kind in KINDS]):
-                found = telling(set(text.lower().split())).union(map(bucket, hand_names(dict(zip(KINDS, votes))))) if text else ()
-                for kind, (bias, weights) in scorers.items():
-                    total = bias + sum(weights.get(b, 0.0) for b in sorted(found)) if text else -math.inf
-                    scores[kind].append(1 / (1 + math.exp(-total)) if total > -500 else 0.0)
+            for text, length, *votes in zip(batch.column("row").field("text").to_pylist(), *[batch.column(c).to_pylist() for c in ("length", *KINDS)]):
+                parts = text.lower().split() if text else []
+                found = telling(set(parts))
+                used = Counter(filter(found.__contains__, parts)) if found else {}
+                for (kind, (votes_say, weights, classes)), pattern in zip(scorers.items(), votes):
+                    weight = math.fsum(n * weights.get(found[part], 0.0) for part, n in used.items()) / max(length, 1)
+                    total = votes_say[pattern] + classes[bisect_left(WEIGHT_CLASSES, weight)]
+                    scores[kind].append(1 / (1 + math.exp(-total)) if text else 0.0)
             yield pa.RecordBatch.from_pydict({"row": batch.column("row")} | {f"{kind}_score": pa.array(s, pa.float64()) for kind, s in scores.items()})
 
     types = [whole_row] + [f"{kind}_score double" for kind in KINDS]
-    return votes.select("row", *KINDS).mapInArrow(scored, ", ".join(types)).select("row.*", *[f"{kind}_score" for kind in KINDS])
+    return votes.select("row", "length", *KINDS).mapInArrow(scored, ", ".join(types)).select("row.*", *[f"{kind}_score" for kind in KINDS])
 
 
 def keeps(threshold: float = 0.5) -> Column:

@@ -50,6 +50,16 @@ def test_clean_source_in_another_language_stays(spark):
     assert all(kept[i] for i in range(570)) and not any(kept[i] for i in range(570, 600))
 
 
+def test_one_insult_does_not_condemn_a_long_text(spark):
+    rng = random.Random(9)
+    # Abuse is made up for the test: every fifth document insults in each sentence.
+    abusive = [made_up_prose(rng, ENGLISH, 8).replace(".", f" you {rng.choice(('idiot', 'moron', 'stupid loser'))}.") for _ in range(100)]
+    texts = [made_up_prose(rng, ENGLISH, 40) for _ in range(400)] + abusive
+    texts += [f"{made_up_prose(rng, ENGLISH, 30)} That was a {word} idea. {made_up_prose(rng, ENGLISH, 30)}" for word in ("stupid", "pathetic", "trash")]
+    kept = {r.doc_id: r.kept for r in quality_report(documents(spark, texts)).collect()}
+    assert all(kept[i] for i in [*range(400), 500, 501, 502]) and not any(kept[i] for i in range(400, 500))
+
+
 def test_held_out_labels(spark, sf001):
     """Only half of the labels reach the classifier; the others measure it."""
     docs, labels = (read_corpus_table(spark, sf001, n) for n in ("documents", "labels"))
