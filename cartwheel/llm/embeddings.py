@@ -20,8 +20,10 @@ from cartwheel.llm.components import connected_components
 from cartwheel.llm.tables import materialize
 
 #: Blocks of coordinates, codewords of each, and the least cosine between a vector and the directions of its filters.
+#: The cosine holds up to `CAP_DIMENSIONS`. Cosines with random directions shrink with the root of the dimensions, and so
+#: does the cap beyond them, from `LONG_CAP`, so that longer vectors find as many of their pairs.
 #: Of pairs with a cosine of just 0.93 some 98 in 100 share a filter, of those above 0.96 all but a few in 10,000.
-CODE_BLOCKS, CODEWORDS, CAP = 2, 256, 0.38
+CODE_BLOCKS, CODEWORDS, CAP, LONG_CAP, CAP_DIMENSIONS = 2, 256, 0.38, 0.37, 64
 
 #: Rows of one bucket that a task compares at once, and the seed of the codewords.
 BLOCK_ROWS, SEED = 4_000, 7
@@ -32,6 +34,7 @@ class Filters:
 
     def __init__(self, dimensions: int):
         rng = np.random.default_rng(SEED)
+        self.cap = CAP if dimensions <= CAP_DIMENSIONS else LONG_CAP * (CAP_DIMENSIONS / dimensions) ** 0.5
         self.turn = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
         edges = [dimensions * i // CODE_BLOCKS for i in range(CODE_BLOCKS + 1)]
         self.parts = [slice(a, b) for a, b in zip(edges, edges[1:]) if b > a]
@@ -41,7 +44,7 @@ class Filters:
             self.words.append(w / np.linalg.norm(w, axis=1, keepdims=True) / np.sqrt(len(self.parts)))
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and filter numbers of all (vector, direction) pairs with a cosine of `CAP` or more.
+        """Rows and filter numbers of all (vector, direction) pairs with a cosine of the cap or more.
 
         A prefix of codewords is followed only while the best rest can still reach
         the cap. A vector that no cap holds gets its nearest direction.
@@ -49,7 +52,7 @@ class Filters:
         turned = units @ self.turn
         scores = [turned[:, part] @ words.T for part, words in zip(self.parts, self.words)]
         best = [s.max(axis=1) for s in scores]
-        cap = np.minimum(CAP, sum(best) - 1e-9)
+        cap = np.minimum(self.cap, sum(best) - 1e-9)
         rows, number, sums = np.arange(len(units)), np.zeros(len(units), np.int64), np.zeros(len(units))
         for at, s in enumerate(scores):
             rest = sum(best[at + 1:]) if at + 1 < len(best) else np.zeros(len(units))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cartwheel.llm.embeddings import Filters, near_duplicate_vectors
 
@@ -48,13 +49,14 @@ def test_links_equal_comparing_every_pair(spark, monkeypatch):
     assert max(n for n, _, _ in expected.values()) > 50
 
 
-def test_most_close_pairs_share_a_filter():
+@pytest.mark.parametrize("dimensions", [64, 128, 384, 1024])
+def test_most_close_pairs_share_a_filter(dimensions):
     rng = np.random.default_rng(6)
-    x, z = rng.normal(size=(2, 1500, 64))
+    x, z = rng.normal(size=(2, 1500, dimensions))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     z -= (z * x).sum(axis=1, keepdims=True) * x
     z /= np.linalg.norm(z, axis=1, keepdims=True)
-    filters = Filters(64)
+    filters = Filters(dimensions)
     for cosine, least in ((0.93, 0.96), (0.97, 0.995)):
         y = cosine * x + np.sqrt(1 - cosine**2) * z
         sides = [set(zip(*(c.tolist() for c in filters.decode(v)))) for v in (x, y)]
