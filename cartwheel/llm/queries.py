@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.llm.clusters import cluster_vectors
 from cartwheel.llm.decontamination import find_leaks
 from cartwheel.llm.embeddings import near_duplicate_vectors
 from cartwheel.llm.html import main_text_report
@@ -69,3 +70,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix by source weights takes of every document."""
     return mixing_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding and how tight it is."""
+    return cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
