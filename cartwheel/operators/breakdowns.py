@@ -15,6 +15,8 @@ from pyspark.sql.types import DecimalType
 from cartwheel.functions import duck
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import exact_mean, money, pct, round_ratio
+from cartwheel.functions.time import ntz_micros
+from cartwheel.sources.scratch import stored
 
 
 
@@ -435,54 +437,64 @@ GROUP BY product_id
 """
 
 
-def channel_attribution(events: DataFrame) -> DataFrame:
-    """Purchase revenue of each purchasing user credited to their first and to their last channel.
+def channel_attribution(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Purchase revenue credited to the first and to the last channel that led the buyer there.
 
-    A user's first (last) channel is the channel of their earliest (latest)
-    event that has both a time and a channel; among events at the same time the
-    smaller (greater) label wins. Users without any such event count under a
-    null channel. Revenue is the user's purchase revenue (0 when no amount).
-    One row per (model, channel): model is 'first_touch' or 'last_touch'.
-    Both models come from one per-user aggregate (min and max of a
-    (time, channel) struct), so a user's events are never gathered in one place.
+    For each purchase with a time, only the buyer's events up to that time count:
+    its first channel is the one of their earliest event with a channel, its last
+    channel that of the latest. Of events at the same time the smaller (for the
+    first) or greater (for the last) label wins. A purchase without any such event
+    is credited to a null channel. One row per (model, channel): model is
+    'first_touch' or 'last_touch', users are distinct buyers, and revenue is 0 when
+    no purchase has an amount.
+
+    The latest channel is carried forward within (user, hour) buckets and then from
+    bucket to bucket, so that a very active user is spread over many tasks.
     """
     purchase = is_purchase(F.col("event_type"))
-    touch = F.when(
-        F.col("event_time").isNotNull() & F.col("channel").isNotNull(), F.struct("event_time", "channel")
-    )
-    per_user = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+    bucket = F.call_function("div", ntz_micros(F.col("event_time")), F.lit(bucket_minutes * 60_000_000))
+    moments = stored(
+        events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id", bucket.alias("bucket"), "event_time")
         .agg(
-            F.min(touch).alias("first"),
-            F.max(touch).alias("last"),
-            F.count_if(purchase).alias("purchases"),
-            F.coalesce(F.sum(F.when(purchase, F.col("sales_amount"))), F.lit(0)).alias("revenue"),
-        )
-        .where(F.col("purchases") > 0)
+            F.min("channel").alias("least"), F.max("channel").alias("greatest"),
+            F.count_if(purchase).alias("purchases"), F.sum(F.when(purchase, F.col("sales_amount"))).alias("revenue"),
+        ),
+        "user-moments",
+    )
+    touch = F.when(F.col("least").isNotNull(), F.struct("event_time", "least", "greatest"))
+    buckets = moments.groupBy("user_id", "bucket").agg(F.min(touch).alias("first"), F.max(touch).alias("last"))
+    earlier = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    known = stored(
+        buckets.select("user_id", "bucket", F.min("first").over(earlier).alias("first_before"), F.max("last").over(earlier).alias("last_before")),
+        "channels-before",
     )
-    credited = per_user.select(
+    so_far = Window.partitionBy("user_id", "bucket").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    seen = moments.select("*", F.min(touch).over(so_far).alias("first_here"), F.max(touch).over(so_far).alias("last_here"))
+    credited = seen.where("purchases > 0").join(known, ["user_id", "bucket"]).select(
+        "user_id", "revenue",
         F.explode(
             F.array(
-                F.struct(F.lit("first_touch").alias("model"), F.col("first.channel").alias("channel")),
-                F.struct(F.lit("last_touch").alias("model"), F.col("last.channel").alias("channel")),
+                F.struct(F.lit("first_touch").alias("model"), F.coalesce("first_before", "first_here")["least"].alias("channel")),
+                F.struct(F.lit("last_touch").alias("model"), F.coalesce("last_here", "last_before")["greatest"].alias("channel")),
             )
         ).alias("m"),
-        "revenue",
     )
-    return credited.groupBy("m.model", "m.channel").agg(
-        F.count(F.lit(1)).alias("users"), money(F.sum("revenue")).alias("revenue")
+    per_user = credited.groupBy("m.model", "m.channel", "user_id").agg(F.sum("revenue").alias("revenue"))
+    return per_user.groupBy("model", "channel").agg(
+        F.count(F.lit(1)).alias("users"), money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue")
     ).orderBy("model", F.desc("revenue"))
 
 
 CHANNEL_ATTRIBUTION_SQL = """
-WITH u AS (SELECT user_id,
-             min({'t': event_time, 'c': channel}) FILTER (WHERE event_time IS NOT NULL AND channel IS NOT NULL) AS f,
-             max({'t': event_time, 'c': channel}) FILTER (WHERE event_time IS NOT NULL AND channel IS NOT NULL) AS l,
-             count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
-             coalesce(sum(sales_amount) FILTER (WHERE event_type = 'purchase'), 0) AS revenue
-           FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) FILTER (WHERE event_type = 'purchase') > 0)
-SELECT 'first_touch' AS model, f.c AS channel, count(*) AS users, sum(revenue)::DECIMAL(38,2) AS revenue FROM u GROUP BY 1, 2
+WITH e AS (SELECT * FROM user_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+t AS (SELECT user_id, event_time, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+             sum(sales_amount) FILTER (WHERE event_type = 'purchase') AS revenue, min(channel) AS least, max(channel) AS greatest
+      FROM e GROUP BY 1, 2),
+c AS (SELECT *, first_value(least IGNORE NULLS) OVER w AS f, last_value(greatest IGNORE NULLS) OVER w AS l
+      FROM t WINDOW w AS (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING))
+SELECT 'first_touch' AS model, f AS channel, count(DISTINCT user_id) AS users, coalesce(sum(revenue), 0)::DECIMAL(38,2) AS revenue
+FROM c WHERE purchases > 0 GROUP BY 1, 2
 UNION ALL
-SELECT 'last_touch', l.c, count(*), sum(revenue)::DECIMAL(38,2) FROM u GROUP BY 1, 2
+SELECT 'last_touch', l, count(DISTINCT user_id), coalesce(sum(revenue), 0)::DECIMAL(38,2) FROM c WHERE purchases > 0 GROUP BY 1, 2
 """

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
-from cartwheel.operators import profiles, quality
+from cartwheel.operators import profiles, quality, spelling
 from cartwheel.plans import tables
 from cartwheel.sources.scratch import scratch_path, stored
 from cartwheel.sources.tables import (
@@ -332,6 +332,20 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def standardise_labels(events: DataFrame, table_path: str, labels_path: str) -> DataFrame:
+    """Write `events` with one spelling per label to `table_path` and every spelling with its rows to `labels_path`."""
+    spelling.standard_labels(events).write.mode("overwrite").parquet(labels_path)
+    labels = events.sparkSession.read.parquet(labels_path)
+    spelling.with_standard_labels(events, labels).write.mode("overwrite").parquet(table_path)
+    return labels
+
+
+def standardise_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write `user_events` with standard labels; return every stored spelling and what stands for it."""
+    root = scratch_path(spark, "labels")
+    return standardise_labels(read_user_events(spark, data_dir), f"{root}/user_events", f"{root}/labels")
+
+
 def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run every analysis over the tables in `data_dir` and write each result as its own table.
 

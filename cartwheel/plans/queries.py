@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import (
     approx,
+    baskets,
     breakdowns,
+    churn,
     customers,
     experiments,
     funnels,
@@ -376,3 +378,16 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_with_profile_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.events_with_profile_asof(_ev(spark, data_dir), read_profile_updates(spark, data_dir))
+
+
+# Sessions in detail
+def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_affinity_pairs(_ev(spark, data_dir))
+
+
+def session_next_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.session_next_events(_ev(spark, data_dir))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_prediction(_ev(spark, data_dir))
