@@ -75,9 +75,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if ".tmp-" not in n)
 
 
+def new_version() -> str:
+    """A folder name that no other write uses."""
+    return f"v-{uuid.uuid4().hex}"
+
+
 def publish_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
     """Write `df` as a new version under `root` and point `root/_current` at it."""
-    version = f"v-{uuid.uuid4().hex}"
+    version = new_version()
     path = f"{root}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -83,7 +83,7 @@ def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, avail
         first = quality.first_delivery(on_time(batch).drop("et"))
         first.coalesce(1).write.mode("overwrite").parquet(f"{feed_path}/b{batch_id:012d}")
 
-    return _run(events, write, checkpoint, "append", available_now)
+    return run_stream(events, write, checkpoint, "append", available_now)
 
 
 def read_on_time_feed(spark: SparkSession, feed_path: str) -> DataFrame:
@@ -115,7 +115,7 @@ class UpsertLog:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool = True, trigger: str | None = None):
+def run_stream(query_df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool = True, trigger: str | None = None):
     writer = query_df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or "1 minute")
     query = writer.start()
@@ -150,7 +150,7 @@ def daily_event_counts_stream(events: DataFrame) -> DataFrame:
 
 def start_daily_event_counts(events: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     log = UpsertLog(sink_path, ["event_date", "event_type"])
-    return _run(daily_event_counts_stream(events), log.write, checkpoint, "update", available_now)
+    return run_stream(daily_event_counts_stream(events), log.write, checkpoint, "update", available_now)
 
 
 # --------------------------------------------------------------------------- hourly revenue
@@ -182,7 +182,7 @@ def hourly_revenue_stream(events: DataFrame) -> DataFrame:
 
 def start_hourly_revenue(events: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     log = UpsertLog(sink_path, ["window_start"])
-    return _run(hourly_revenue_stream(events), log.write, checkpoint, "update", available_now)
+    return run_stream(hourly_revenue_stream(events), log.write, checkpoint, "update", available_now)
 
 
 # --------------------------------------------------------------------------- funnel users
@@ -204,7 +204,7 @@ def funnel_users_stream(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES
 
 def start_funnel_users(events: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     log = UpsertLog(sink_path, ["event_type"])
-    return _run(funnel_users_stream(events), log.write, checkpoint, "update", available_now)
+    return run_stream(funnel_users_stream(events), log.write, checkpoint, "update", available_now)
 
 
 # --------------------------------------------------------------------------- session windows
@@ -239,7 +239,7 @@ def _session_bounds(window, gap_minutes: int):
 
 def start_session_windows(events: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     """Append each session once it closes (the watermark passed its end)."""
-    return _run(
+    return run_stream(
         session_windows_stream(events),
         lambda df, batch_id: df.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}"),
         checkpoint,
@@ -295,7 +295,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_pa
 def start_incremental_ingest(
     events: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
 ):
-    return _run(
+    return run_stream(
         events,
         lambda df, batch_id: ingest_batch(df, batch_id, clean_path, quarantine_path),
         checkpoint,
@@ -307,7 +307,7 @@ def start_incremental_ingest(
 # --------------------------------------------------------------------------- named runs over a data folder
 
 
-def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole event table as a stream, be it one file or a folder of part files."""
     folder = f"{data_dir.rstrip('/')}/user_events.parquet"
     if tables.is_folder(spark, folder):
@@ -317,12 +317,12 @@ def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-ingest")
-    start_incremental_ingest(_stream_of(spark, data_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
+    start_incremental_ingest(event_stream_of(spark, data_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
     return read_clean_table(spark, f"{root}/clean")
 
 
 def _staged(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    stage_on_time_feed(_stream_of(spark, data_dir), f"{root}/feed", f"{root}/feed-checkpoint")
+    stage_on_time_feed(event_stream_of(spark, data_dir), f"{root}/feed", f"{root}/feed-checkpoint")
     tables.make_dirs(spark, f"{root}/feed")
     return read_on_time_feed(spark, f"{root}/feed")
 
@@ -343,7 +343,7 @@ def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_funnel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-funnel")
-    start_funnel_users(_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
+    start_funnel_users(event_stream_of(spark, data_dir), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
     return UpsertLog(f"{root}/sink", ["event_type"]).read(spark, FUNNEL_USERS_SCHEMA)
 

@@ -12,12 +12,13 @@ import pytest
 
 from cartwheel.plans import jobs, queries
 from cartwheel.streaming import jobs as stream_jobs
+from cartwheel.streaming import sessions as stream_sessions
 from tests.helpers import assert_same_rows
 
 OPERATOR_MODULES = [
     importlib.import_module(f"cartwheel.operators.{m}")
     for m in ("profile", "breakdowns", "funnels", "timeseries", "customers", "experiments", "sessions", "baskets", "spelling", "quality", "profiles")
-] + [jobs, stream_jobs]
+] + [jobs, stream_jobs, stream_sessions]
 
 
 def _sql_for(name: str) -> str | None:
@@ -29,7 +30,7 @@ def _sql_for(name: str) -> str | None:
 
 
 def _runner(name: str):
-    for mod in (jobs, stream_jobs, queries):
+    for mod in (jobs, stream_jobs, stream_sessions, queries):
         fn = getattr(mod, name, None)
         if callable(fn):
             return fn
@@ -38,9 +39,9 @@ def _runner(name: str):
 
 NAMES = sorted(
     n
-    for n in {*dir(queries), *dir(jobs), *dir(stream_jobs)}
+    for n in {*dir(queries), *dir(jobs), *dir(stream_jobs), *dir(stream_sessions)}
     if not n.startswith("_") and n.islower() and _sql_for(n)
-    and any(callable(getattr(m, n, None)) for m in (queries, jobs, stream_jobs))
+    and any(callable(getattr(m, n, None)) for m in (queries, jobs, stream_jobs, stream_sessions))
 )
 
 
