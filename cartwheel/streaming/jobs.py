@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,9 @@ WATERMARK_DELAY = "3 days"
 SESSION_GAP_MINUTES = 30
 _DAY_MICROS = 86_400_000_000
 
+#: Files, and writing tasks, of a staged micro-batch. Raise it with the size of the batches.
+FEED_FILES = 16
+
 
 def read_event_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -68,27 +71,34 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.withWatermark("et", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, available_now: bool = True):
+def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, available_now: bool = True, files: int = FEED_FILES):
     """Write the on-time rows of each micro-batch, one row per event id, to `feed_path`.
 
     Spark's streaming de-duplication keeps whichever copy of an event it meets
     first inside a micro-batch. This step resolves copies inside each batch
     the way the batch ingest does (earliest `ingested_at`, ties by row
-    content) and writes the batch as one file, so the aggregates that read the
-    feed one file per trigger see at most one copy per batch and batches in
-    ingestion order. A replayed batch rewrites its own folder.
+    content). Every batch becomes `files` files, dealt by event id and written by
+    as many tasks; a row without any value keeps each file from being left out. The
+    aggregates read that many files per trigger, so they see one whole batch
+    at a time, in ingestion order, and at most one copy per batch. A batch that a
+    restart delivers again is already there.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = quality.first_delivery(on_time(batch).drop("et"))
-        first.coalesce(1).write.mode("overwrite").parquet(f"{feed_path}/b{batch_id:012d}")
+        folder = f"{feed_path}/b{batch_id:012d}"
+        if tables.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        first = quality.first_delivery(on_time(batch).drop("et")).withColumn("file", F.pmod(F.xxhash64("event_id"), F.lit(files)))
+        fill = batch.sparkSession.range(files).select(F.col("id").alias("file"))
+        dealt = first.unionByName(fill, allowMissingColumns=True).repartition(files, "file")
+        dealt.write.mode("overwrite").partitionBy("file").parquet(folder)
 
     return run_stream(events, write, checkpoint, "append", available_now)
 
 
-def read_on_time_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Stream the staged on-time feed, one staged micro-batch per trigger."""
-    return read_event_stream(spark, f"{feed_path}/*", max_files_per_trigger=1)
+def read_on_time_feed(spark: SparkSession, feed_path: str, files: int = FEED_FILES) -> DataFrame:
+    """Stream the staged on-time feed, one staged micro-batch per trigger; `files` as it was staged with."""
+    return read_event_stream(spark, f"{feed_path}/*/*", max_files_per_trigger=files)
 
 
 class UpsertLog:
@@ -164,25 +174,48 @@ HOURLY_REVENUE_SCHEMA = T.StructType(
 )
 
 
-def hourly_revenue_stream(events: DataFrame) -> DataFrame:
-    """Purchases and revenue per event-time hour of on-time first deliveries.
+def _hours(window: Column, purchases: Column, revenue: Column) -> list[Column]:
+    return [
+        instant_as_utc_ntz(window["start"]).alias("window_start"),
+        purchases.alias("purchases"),
+        money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
+    ]
 
-    Hours whose end is older than the watermark are final and their state is
-    dropped; update mode re-emits an hour whenever a row changes it.
-    """
+
+def hourly_revenue_stream(events: DataFrame) -> DataFrame:
+    """Purchases and revenue per event-time hour of on-time first deliveries."""
     counted = first_deliveries(on_time(events)).where(is_purchase(F.col("event_type")))
-    return counted.groupBy(F.window("et", "1 hour")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("sales_amount").alias("revenue")
-    ).select(
-        instant_as_utc_ntz(F.col("window.start")).alias("window_start"),
-        "purchases",
-        money(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"),
-    )
+    grouped = counted.groupBy(F.window("et", "1 hour")).agg(F.count(F.lit(1)).alias("purchases"), F.sum("sales_amount").alias("revenue"))
+    return grouped.select(*_hours(F.col("window"), F.col("purchases"), F.col("revenue")))
 
 
 def start_hourly_revenue(events: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
-    log = UpsertLog(sink_path, ["window_start"])
-    return run_stream(hourly_revenue_stream(events), log.write, checkpoint, "update", available_now)
+    """Append each hour once it is finished, that is when the watermark has passed its end."""
+    return run_stream(
+        hourly_revenue_stream(events),
+        lambda df, batch_id: df.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}"),
+        checkpoint,
+        "append",
+        available_now,
+    )
+
+
+def finished_hours(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Hours that no later row can change."""
+    return spark.read.schema(HOURLY_REVENUE_SCHEMA).parquet(sink_path).select(*HOURLY_REVENUE_SCHEMA.fieldNames())
+
+
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Hours still open in the job's state, as far as they have come."""
+    state = spark.read.format("statestore").load(checkpoint)
+    value = F.col("value")
+    purchases, revenue = (value[f] for f in state.schema["value"].dataType.fieldNames()[:2])  # the aggregates' buffers, in order
+    return state.select(*_hours(F.col("key")["window"], purchases, revenue))
+
+
+def all_hours(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
+    """Finished hours and those still open."""
+    return finished_hours(spark, sink_path).unionByName(open_hours(spark, checkpoint))
 
 
 # --------------------------------------------------------------------------- funnel users
@@ -338,7 +371,7 @@ def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-hourly")
     start_hourly_revenue(_staged(spark, data_dir, root), f"{root}/sink", f"{root}/checkpoint")
     _empty_log(spark, f"{root}/sink")
-    return UpsertLog(f"{root}/sink", ["window_start"]).read(spark, HOURLY_REVENUE_SCHEMA)
+    return all_hours(spark, f"{root}/sink", f"{root}/checkpoint")
 
 
 def streaming_funnel_users(spark: SparkSession, data_dir: str) -> DataFrame:

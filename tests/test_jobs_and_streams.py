@@ -10,6 +10,7 @@ from cartwheel.operators import profiles, quality, timeseries
 from cartwheel.plans import jobs
 from cartwheel.sources.tables import read_profile_updates, read_user_events
 from cartwheel.streaming import jobs as streams
+from tests.helpers import assert_same_rows
 
 
 def _rows(df):
@@ -193,3 +194,24 @@ def test_erase_empties_a_whole_date(spark, scratch):
     jobs.erase_users(spark, f"{scratch}/clean", updates, f"{scratch}/removed")
     left = jobs.read_clean_table(spark, f"{scratch}/clean").collect()
     assert [r.event_id for r in left] == ["a"]
+
+
+def test_staged_streams_over_three_files_with_a_restart(spark, odd, scratch):
+    raw = read_user_events(spark, odd)
+    _staged_feed(spark, raw, f"{scratch}/landing", pieces=4)
+    names = ("feed", "feed-checkpoint", "hours", "hours-checkpoint")
+    feed, feed_checkpoint, hours, checkpoint = (f"{scratch}/{n}" for n in names)
+
+    def run(pattern):
+        streams.stage_on_time_feed(streams.read_event_stream(spark, f"{scratch}/landing/{pattern}", max_files_per_trigger=1), feed, feed_checkpoint, files=3)
+        streams.start_hourly_revenue(streams.read_on_time_feed(spark, feed, files=3), hours, checkpoint)
+
+    run("part00[01]")
+    early = set(_rows(streams.finished_hours(spark, hours)))
+    run("part*")
+    finished = _rows(streams.finished_hours(spark, hours))
+    assert early and early < set(finished) and len({r[0] for r in finished}) == len(finished)
+    assert not streams.open_hours(spark, checkpoint).isEmpty()
+    assert_same_rows(streams.all_hours(spark, hours, checkpoint), odd, streams.STREAMING_HOURLY_REVENUE_SQL)
+    files = spark.read.parquet(f"{feed}/b000000000000").inputFiles()
+    assert len(files) == 3
