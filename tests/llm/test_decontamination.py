@@ -60,3 +60,49 @@ def test_copy_without_its_first_words_opens_the_document(spark):
     docs = documents(spark, [item[2:] + " and more text", item[4:], item])
     assert sorted((r.doc_id, r.score, r.first_word) for r in find_leaks(docs, benchmark).collect()) == [(0, 0.9, 0), (1, 0.8, 0), (2, 1.0, 0)]
     assert without_leaks(docs, benchmark).count() == 0
+
+
+def plain_alignment(item: list[str], passage: list[str]) -> int:
+    row, best = [0] * (len(passage) + 1), 0
+    for word in item:
+        new = [0]
+        for j, other in enumerate(passage, 1):
+            new.append(max(0, row[j - 1] + (1 if word == other else -1), row[j] - 1, new[j - 1] - 1))
+        row, best = new, max(best, *new)
+    return best
+
+
+def test_short_items_with_all_edits_that_the_score_allows(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{int(rng.paretovariate(0.8))}" for _ in range(600)]
+    items = [rng.choices(vocabulary, k=rng.randint(4, 15)) for _ in range(60)]
+    texts = []
+    for item in items:
+        for _ in range(6):
+            words = list(item)
+            for _ in range(rng.randint(0, len(item) * 2 // 5)):
+                at = rng.randrange(len(words))
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(vocabulary)]])
+                words = words or ["new"]
+            texts.append(rng.choices(vocabulary, k=rng.randint(0, 25)) + words + rng.choices(vocabulary, k=rng.randint(0, 25)))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            score = plain_alignment(item, text)
+            if score >= max(4, 0.6 * len(item) - 1e-9):
+                expected[d, str(i)] = round(score / len(item), 9)
+    benchmark = spark.createDataFrame([(str(i), " ".join(item)) for i, item in enumerate(items)], "item_id string, text string")
+    found = find_leaks(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 9) for r in found} == expected
+    assert len({s for s in expected.values() if s < 0.7}) > 3 and len(expected) > 200
+
+
+def test_alignment_of_long_items_and_of_texts_without_spaces():
+    rng = random.Random(9)
+    for _ in range(200):
+        item, passage = ([rng.choice("abcdef") for _ in range(rng.randint(1, 12))] for _ in range(2))
+        score, first, last = align(item, passage)
+        assert score == plain_alignment(item, passage) == align(item, passage[first:last])[0]
+    words = [str(i) for i in range(3000)]
+    assert align(words, ["x", *words, "y"]) == (3000, 1, 3001)
+    assert words_of("東京は大きい city") == [*"東京は大きい", "city"]
