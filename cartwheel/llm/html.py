@@ -9,9 +9,10 @@ the like is known by its tags and class names.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,16 @@ NEVER = frozenset(
 )
 #: Words that mark what is not main text as a class name, id or role, and words that may stand beside them in such a
 #: name. Any other word gives the name another meaning: `no-sidebar`, `has-cookie-notice`, `related-work`.
-COMMENTS = r"comments?|replies"
+COMMENTS = r"comments?|comment_?lists?|commenters?|disqus|replies"
 MARKS = (
     r"ads?|advert[^\W_]*|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|masthead|menu|nav[^\W_]*|newsletter|"
     r"notice|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget")
 BESIDE_MARKS = (
-    r"area|articles?|bar|block|body|bottom|box|buttons?|consent|container|content|div|form|global|group|header|icons?|inner|items?|"
-    r"left|links?|list|main|media|page|panel|posts?|primary|right|secondary|section|signup|site|slot|top|unit|wrap|wrapper|\d+")
+    r"area|articles?|author|bar|block|body|bottom|box|buttons?|consent|container|content|div|form|global|group|header|icons?|inner|items?|"
+    r"left|links?|list|main|media|page|panel|posts?|primary|readers?|reply|right|secondary|section|signup|site|slot|thread|top|unit|users?|"
+    r"wrap|wrapper|\d+")
+#: Class names that say that a box has the text of a page, whatever else they say.
+TEXT_NAMES = re.compile(r"(?<!\S)(?:article|body|content|entry|main|post|story|text)(?!\S)", re.I)
 
 
 def _name_of(marks: str) -> re.Pattern[str]:
@@ -61,72 +65,136 @@ ENDS = {
     "p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
     "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
 }
+ENDED_BY = {tag: [above for above, by in ENDS.items() if tag in by] for tag in BLOCKS}
 BARRIERS = frozenset("article aside body div footer header main nav section table ul ol dl form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: A comment, a tag, or a declaration; what never closes reaches to the end of the page. Nothing is read twice, so broken
+#: pages take no longer. Quotes only count after an equals sign.
+TOKEN = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<[!?/][^>]*+>?""",
+    re.S)
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
+CLOSED_AT_ONCE = re.compile(r"""(?:^|[\s"'])/$""")
+#: The content of these is no markup; it ends with their end tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("iframe", "script", "style", "textarea", "title", "xmp")}
 
 
 class Element:
-    __slots__ = ("tag", "marks", "children", "hash")
+    """`size` counts the characters that may be main text, `linked` those of them in links."""
+
+    __slots__ = ("tag", "marks", "names", "children", "hash", "size", "linked")
 
-    def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.children, self.hash = tag, marks, [], 0
+    def __init__(self, tag: str, marks: str = "", names: str = ""):
+        self.tag, self.marks, self.names, self.children = tag, marks, names, []
+        self.hash = self.size = self.linked = 0
 
 
 @lru_cache(1 << 14)
-def _is_furniture(tag: str, marks: str) -> bool:
-    """Whether an element's names say that it is not main text. Those of a whole page or article tell of its layout, unless it is a comment."""
-    if not marks or tag in ("html", "body", "main"):
-        return False
-    return bool((MARKED_COMMENTS if tag == "article" else MARKED).search(marks))
+def _name_says(tag: str, names: str) -> str:
+    """Whether an element's names are those of "comments", of other "furniture", of furniture with "text", or none of these.
+
+    The names of a whole page tell of its layout, those of an article and a heading too unless it is about comments.
+    """
+    if not names or tag in ("html", "body", "main"):
+        return ""
+    if MARKED_COMMENTS.search(names):
+        return "comments"
+    if tag == "article" or tag in HEADINGS or not MARKED.search(names):
+        return ""
+    return "text" if TEXT_NAMES.search(names) else "furniture"
 
 
-class Page(HTMLParser):
+def _is_furniture(element: Element, whole: int) -> bool:
+    """Whether an element's names say that it is not main text. One that holds most of the `whole` text outside links is."""
+    said = _name_says(element.tag, element.names)
+    if said in ("", "comments"):
+        return bool(said)
+    plain = element.size - element.linked
+    return plain <= element.linked or plain < whole * (0.5 if said == "text" else 0.9)
+
+
+class Page:
     """A forgiving tree of a page; element hashes are complete once an element is closed."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+        self.barriers = [0]
         self.elements: list[Element] = []
-        self.feed(html)
-        self.close()
-        while self.open:
-            self._shut()
-
-    def _shut(self) -> None:
-        element = self.open.pop()
-        parts = [c if isinstance(c, str) else c.hash.to_bytes(8, "big").hex() for c in element.children]
-        element.hash = xxhash.xxh64_intdigest("\0".join((element.tag, element.marks, *parts)).encode("utf-8", "replace"))
-        self.elements.append(element)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for at in range(len(self.open) - 1, 0, -1) if tag in BLOCKS else ():
-            above = self.open[at].tag
-            if tag in ENDS.get(above, ()):
-                while len(self.open) > at:
-                    self._shut()
-                break
-            if above in BARRIERS:
-                break
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        element = Element(tag, marks)
+        at = 0
+        while token := TOKEN.search(html, at):
+            self._add(unescape(html[at:token.start()]))
+            at = token.end()
+            if tag := (token["tag"] or "").lower():
+                if token["end"]:
+                    self._end(tag)
+                    continue
+                self._begin(tag, token["attributes"])
+                if tag in RAW:
+                    end = RAW[tag].search(html, at)
+                    begin, at = at, end.start() if end else len(html)
+                    self._add(html[begin:at])
+                elif tag not in VOID and CLOSED_AT_ONCE.search(token["attributes"]):
+                    self._end(tag)
+        self._add(unescape(html[at:]))
+        self._shut(0)
+        self.plain = self.root.size - self.root.linked
+
+    def _add(self, text: str) -> None:
+        if text:
+            self.open[-1].children.append(text)
+
+    def _shut(self, down_to: int) -> None:
+        """Close the open elements from the last one to the one at `down_to`."""
+        while len(self.open) > down_to:
+            element = self.open.pop()
+            if self.open:
+                self.places[element.tag].pop()
+                if self.barriers[-1] == len(self.open):
+                    self.barriers.pop()
+            parts = []
+            for c in element.children:
+                parts.append(c if isinstance(c, str) else c.hash.to_bytes(8, "big").hex())
+                element.size += len(c) if isinstance(c, str) else c.size
+                element.linked += 0 if isinstance(c, str) else c.linked
+            if element.tag in NEVER:
+                element.size = element.linked = 0
+            elif element.tag == "a":
+                element.linked = element.size
+            element.hash = xxhash.xxh64_intdigest("\0".join((element.tag, element.marks, *parts)).encode("utf-8", "replace"))
+            self.elements.append(element)
+
+    def _last(self, tag: str) -> int:
+        """Where the innermost open element of a tag is, 0 if there is none."""
+        places = self.places.get(tag)
+        return places[-1] if places else 0
+
+    def _begin(self, tag: str, attributes: str) -> None:
+        ended = max(map(self._last, ENDED_BY.get(tag, ())), default=0)
+        if ended > self.barriers[-1]:
+            self._shut(ended)
+        named = {}
+        for name, value in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
+            if (name := name.lower()) in ("class", "id", "role"):
+                named.setdefault(name, unescape(value.strip("\"'") if value[:1] in ("'", '"') else value))
+        # Inside a text an id is mostly made from a heading, and tells of what the text is about.
+        is_about = "id" in named and (tag in HEADINGS or tag == "section" or self._last("article") or self._last("main")) and not MARKED_COMMENTS.search(named["id"])
+        element = Element(tag, " ".join(filter(None, named.values())), " ".join(v for k, v in named.items() if v and not (k == "id" and is_about)))
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in BARRIERS:
+                self.barriers.append(len(self.open))
             self.open.append(element)
+        else:
+            element.hash = xxhash.xxh64_intdigest("\0".join((tag, element.marks)).encode("utf-8", "replace"))
 
-    def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                while len(self.open) > at:
-                    self._shut()
-                return
-            if self.open[at].tag in BARRIERS and tag not in BARRIERS and tag not in ("html", "body"):
-                return
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
-
-    def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+    def _end(self, tag: str) -> None:
+        at = self._last(tag)
+        if at and (at >= self.barriers[-1] or tag in BARRIERS or tag == "html"):
+            self._shut(at)
 
     def main(self) -> list[Element]:
         """The articles of the page, or its main part, or all of it."""
@@ -134,9 +202,9 @@ class Page(HTMLParser):
             found, todo = [], [self.root]
             while todo:
                 element = todo.pop()
-                if element.tag == tag and not _is_furniture(tag, element.marks):
+                if element.tag == tag and not _is_furniture(element, self.plain):
                     found.append(element)
-                elif element.tag not in NEVER and not _is_furniture(element.tag, element.marks):
+                elif element.tag not in NEVER and not _is_furniture(element, self.plain):
                     todo += [c for c in reversed(element.children) if isinstance(c, Element)]
             if found:
                 return found
@@ -146,13 +214,13 @@ class Page(HTMLParser):
 def _text(roots: list[Element], template: frozenset[int]) -> str:
     """Blocks below `roots` in page order, without template subtrees and what never holds main text."""
     pieces: list[str] = []
-    never = NEVER if roots[0].tag else NEVER | {"header"}
+    never, whole = NEVER if roots[0].tag else NEVER | {"header"}, sum(r.size - r.linked for r in roots)
     todo: list = list(reversed(roots))
     while todo:
         node = todo.pop()
         if isinstance(node, str):
             pieces.append(node)
-        elif node.hash not in template and node.tag not in never and not _is_furniture(node.tag, node.marks):
+        elif node.hash not in template and node.tag not in never and not _is_furniture(node, whole):
             edge = [" "] if node.tag in BLOCKS else []
             todo += [*edge, *reversed(node.children), *edge]
     return " ".join("".join(pieces).split())

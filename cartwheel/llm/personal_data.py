@@ -87,13 +87,11 @@ def find_personal_data(docs: DataFrame, detectors: tuple[Detector, ...] = DETECT
 
     def of(rank: int, d: Detector) -> Column:
         def scored(s: Column) -> Column:
-            first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.lower(F.substring(text, first + 1, s["start"] - first))
-            score = F.lit(d.score) + F.when(before.rlike(d.context), CONTEXT_BONUS).otherwise(0.0)
+            score = F.lit(d.score) + F.when(F.lower(s["before"]).rlike(d.context), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(F.lit(rank).alias("rank"), s["start"], s["end"], F.lit(d.kind).alias("kind"), s["value"],
                             F.round(F.least(score, F.lit(1.0)), 2).alias("score"))
 
-        valid = F.filter(located(text, d.pattern), lambda s: d.valid(s["value"]))
+        valid = F.filter(located(text, d.pattern, CONTEXT_CHARS), lambda s: d.valid(s["value"]))
         return F.filter(F.transform(valid, scored), lambda s: s["score"] >= d.least)
 
     texts = texts_of(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from cartwheel.llm.html import extract_main_text, main_text_report
+import time
+from collections import defaultdict
+
+import pytest
+
+from cartwheel.llm.html import Page, extract_main_text, main_text_report, site_templates
 
 SCHEMA = "page_id long, url string, html string, host string"
 MENU = "<div><div>Home</div><div>About &amp; more</div></div>"
@@ -70,3 +75,42 @@ def test_odd_pages(spark):
     assert text[2] == "plain é &am" and text[3].startswith("a") and text[4] == "deep"
     assert {r.page_id: r.n_chars for r in found}[5] == 499999
     assert main_text_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_names_made_from_headings_keep_their_text(spark):
+    bodies = [
+        "<article>One<section id='cookies'><h2 id='social-media'>Two</h2>Three</section><h2 id='notice' class='share'>Four</h2><div id='menu'>Five</div></article>",
+        "<div class='content share'>One Two Three Four Five</div>",
+        "<div class='share'><p>One Two Three Four Five</p></div><div class='menu'><a href='/'>And many other pages of this site to go to</a></div>",
+        "<article>One Two Three Four Five<div class='user-comment'>x</div><div id='disqus_thread'>x</div><ol class='commentlist'><li>x</ol></article>",
+    ]
+    rows = [(i, f"http://{i}.example/", page(b), None) for i, b in enumerate(bodies)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict.fromkeys(range(len(bodies)), "One Two Three Four Five")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<a b='", '<a b="\'', "<", "</", "<p", "<b><p><br></i>", "<div><b></p>", "<script>", "<!", "&amp", "<a =", "<td><table>", "a=' "])
+def test_broken_pages_take_no_longer(piece):
+    began = time.process_time()
+    Page("<b>" * 50_000 + piece * (1_000_000 // len(piece))).main()
+    assert time.process_time() - began < 8
+
+
+def test_markup_as_browsers_read_it(spark):
+    html = """<p title="a > b">1 < 2<!-- x > --> 3<br/>4 <i class=x'>it's</i><script>"</p>"</script ><p/>5<a href=/x/>6</a><![CDATA[x]]><textarea></p></textarea>7</p"""
+    found = extract_main_text(spark.createDataFrame([(1, "x", html, None)], SCHEMA)).first().text
+    assert found == "1 < 2 3 4 it's 567"
+
+
+def test_template_counts_equal_counting_every_subtree(spark):
+    boxes = [f"<div class='b{k}'>Box {k}</div>" for k in range(6)]
+    pages = [(i, f"h{i % 2}", page("".join(b for k, b in enumerate(boxes) if i % (k + 1) == 0) + f"<div>Story {i}</div>")) for i in range(40)]
+    on = defaultdict(set)
+    for i, host, html in pages:
+        for e in Page(html).elements:
+            if e.tag == "div":
+                on[host, e.hash].add(i)
+    expected = {key for key, ids in on.items() if len(ids) >= 10}
+    found = site_templates(spark.createDataFrame(pages, "page_id long, host string, html string")).collect()
+    assert {(r.host, h % 2**64) for r in found for h in r.template} == expected
+    assert len(expected) == 4

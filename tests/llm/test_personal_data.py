@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from cartwheel.llm.personal_data import find_personal_data, personal_data_report
 from tests.llm.helpers import documents, with_clashing_columns
@@ -61,3 +62,16 @@ def test_checksums_and_context(spark):
                           for t in ("card 4111111111111111", "4111111111111111"))
     assert with_word > without
     assert find_personal_data(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_very_many_finds_in_one_text(spark):
+    """Made-up addresses, in groups of any size and in one long text."""
+    text = "".join(f"mail é{i} u{i}@mail.example ip 10.0.{i % 256}.7\n" for i in range(50_000))
+    began = time.time()
+    found = find_personal_data(documents(spark, [text, text[:9000]])).collect()
+    assert time.time() - began < 30
+    spans = {r.doc_id: r.spans for r in found}
+    assert len(spans[0]) == 100_000 and all(text[s.start:s.end] == s.value for s in spans[0])
+    assert {s.score for s in spans[0]} == {1.0, 0.8}
+    inside = [s for s in spans[0] if s.end < 8950]
+    assert inside == [s for s in spans[1] if s.end < 8950] and len(inside) > 2 * 150
