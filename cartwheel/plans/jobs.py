@@ -79,14 +79,13 @@ def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report
     under `report_path` named after the rows it removes, so repeating a run that
     stopped before the removal replaces its figures instead of adding them again.
 
-    Normally only the event dates that hold an erased user's rows are
-    rewritten: the kept rows of those dates are first written to a staging
-    folder (the table cannot be overwritten while it is being read), then
-    swapped in with a dynamic partition overwrite. If some date would lose all
-    its rows, a dynamic overwrite could not empty it, so the whole table is
-    staged and replaced instead. A rerun finds nothing to remove and changes
-    nothing.
+    Only the event dates that hold an erased user's rows are rewritten. Their kept
+    rows are first written to a folder of their own, and a note beside the table
+    says so; then the dates are replaced. A run that finds such a note finishes the
+    replacement from the kept rows before it does anything else, so a stop at any
+    point loses nothing. A rerun finds nothing to remove and changes nothing.
     """
+    _finish_erasure(spark, clean_path)
     clean = read_clean_table(spark, clean_path)
     erased = stored(profiles.erased_users(updates), "erased-users")
     hit = clean.join(erased, "user_id", "left_semi").groupBy("user_id", "event_date")
@@ -96,18 +95,33 @@ def erase_users(spark: SparkSession, clean_path: str, updates: DataFrame, report
         return read_erasure_report(spark, report_path)
     report = removed.groupBy("user_id").agg(F.sum("n").alias("removed_rows"))
     report.write.mode("overwrite").parquet(f"{report_path}/rows={rows}")
-    dates = removed.groupBy("event_date").agg(F.sum("n").alias("n"))
-    kept = clean.join(erased, "user_id", "left_anti")
-    emptied = clean.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).join(dates, ["event_date", "n"], "left_semi")
-    whole_table = not emptied.isEmpty()
-    staging = scratch_path(spark, "erase-staging")
-    source = kept if whole_table else kept.join(dates, "event_date", "left_semi")
-    source.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(clean.schema).parquet(staging).select(*CLEAN_EVENT_COLUMNS)
-    write_clean_table(staged, clean_path, only_present_dates=not whole_table)
+    dates = removed.select("event_date").distinct()
+    kept_path = scratch_path(spark, "kept-rows")
+    clean.join(dates, "event_date", "left_semi").join(erased, "user_id", "left_anti").select(*CLEAN_EVENT_COLUMNS).write.parquet(kept_path)
+    kept = read_clean_table(spark, kept_path)
+    emptied = dates.join(kept.select("event_date").distinct(), "event_date", "left_anti")
+    note = {"kept": kept_path, "emptied": [str(r.event_date) for r in emptied.collect()]}
+    tables.write_text(spark, f"{clean_path}/{ERASURE_NOTE}", json.dumps(note))
+    _finish_erasure(spark, clean_path)
     return read_erasure_report(spark, report_path)
 
 
+#: Where a running erasure says which rows replace which dates; readers of the table skip names with an underscore.
+ERASURE_NOTE = "_erasure"
+
+
+def _finish_erasure(spark: SparkSession, clean_path: str) -> None:
+    """Replace the dates of an erasure whose kept rows are written; doing it again gives the same table."""
+    note = json.loads(tables.read_text(spark, f"{clean_path}/{ERASURE_NOTE}") or "{}")
+    if not note:
+        return
+    kept = read_clean_table(spark, note["kept"])
+    write_clean_table(kept, clean_path, only_present_dates=True)
+    for date in note["emptied"]:  # a dynamic overwrite leaves dates without rows alone
+        kept.limit(0).drop("event_date").coalesce(1).write.mode("overwrite").parquet(f"{clean_path}/event_date={date}")
+    tables.write_text(spark, f"{clean_path}/{ERASURE_NOTE}", "{}")
+
+
 def read_erasure_report(spark: SparkSession, report_path: str) -> DataFrame:
     """Rows removed per erased user over all runs."""
     tables.make_dirs(spark, report_path)

@@ -21,6 +21,7 @@ from cartwheel.operators import (
     profile,
     profiles,
     quality,
+    recommendations,
     sessions,
     timeseries,
 )
@@ -391,3 +392,7 @@ def session_next_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_prediction(_ev(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(_ev(spark, data_dir), read_product_catalog(spark, data_dir))

@@ -215,3 +215,39 @@ def test_staged_streams_over_three_files_with_a_restart(spark, odd, scratch):
     assert_same_rows(streams.all_hours(spark, hours, checkpoint), odd, streams.STREAMING_HOURLY_REVENUE_SQL)
     files = spark.read.parquet(f"{feed}/b000000000000").inputFiles()
     assert len(files) == 3
+
+
+@pytest.mark.parametrize("stop_at", ["report", "note", "dates", "end"])
+def test_erasure_stopped_anywhere_ends_in_the_same_table(spark, odd, scratch, monkeypatch, stop_at):
+    raw, updates = read_user_events(spark, odd), read_profile_updates(spark, odd)
+    clean = f"{scratch}/clean"
+    jobs.ingest_events(raw, clean, f"{scratch}/q")
+    erased = profiles.erased_users(updates)
+    expected = _rows(jobs.read_clean_table(spark, clean).join(erased, "user_id", "left_anti").select(*jobs.CLEAN_EVENT_COLUMNS))
+    removed = jobs.read_clean_table(spark, clean).join(erased, "user_id", "left_semi").count()
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    write_text, written = jobs.tables.write_text, []
+
+    def write_once(*args):
+        if written:
+            stop()
+        written.append(write_text(*args))
+
+    def half_written(kept, path, only_present_dates):
+        some = kept.select("event_date").distinct().limit(3)
+        write_clean(kept.join(some, "event_date", "left_semi").select(*kept.columns).limit(5), path, only_present_dates=True)
+        stop()
+
+    write_clean = jobs.write_clean_table
+    broken = {"report": (jobs, "stored", stop), "note": (jobs.tables, "write_text", stop),
+              "dates": (jobs, "write_clean_table", half_written), "end": (jobs.tables, "write_text", write_once)}
+    with monkeypatch.context() as stopped:
+        stopped.setattr(*broken[stop_at])
+        with pytest.raises(InterruptedError):
+            jobs.erase_users(spark, clean, updates, f"{scratch}/removed")
+    report = jobs.erase_users(spark, clean, updates, f"{scratch}/removed")
+    assert _rows(jobs.read_clean_table(spark, clean)) == expected
+    assert sum(r.removed_rows for r in report.collect()) == removed > 0

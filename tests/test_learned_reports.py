@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import baskets, churn, spelling
+from cartwheel.operators import baskets, churn, recommendations, spelling
 from cartwheel.plans import jobs
-from cartwheel.sources.tables import read_user_events
+from cartwheel.sources.tables import read_product_catalog, read_user_events
+from tests.conftest import DATA_ROOT
 
 
 def _rows(df):
@@ -68,3 +69,41 @@ def test_cleaned_labels_stay_as_they_are(spark, odd, scratch):
     expected = [tuple(new.get((c, r[c])) if c in columns else r[c] for c in events.columns) for r in events.collect()]
     assert _rows(cleaned) == sorted(expected, key=repr)
     assert spelling.standard_labels(cleaned).where("stored_label <> standard_label").isEmpty()
+
+
+def test_recommendations_find_held_out_purchases(spark):
+    """At least as many as a list of the best selling products, which the store's buyers mostly follow."""
+    folder = str(DATA_ROOT / "sf0.1")
+    events, catalog = read_user_events(spark, folder), read_product_catalog(spark, folder)
+    cut = F.lit("2025-10-01").cast("timestamp_ntz")
+    past = events.where(F.col("event_time") < cut)
+    found = {}
+    for r in recommendations.product_recommendations(past, catalog).collect():
+        found.setdefault(r.user_id, {})[r.position] = r.product_id
+    assert all(sorted(places) == list(range(1, len(places) + 1)) and len(places) <= 10 for places in found.values())
+    assert len(found) == past.where("user_id IS NOT NULL").select("user_id").distinct().count()
+    purchases = events.where("event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL")
+    bought = {(r.user_id, r.product_id) for r in purchases.where(F.col("event_time") < cut).collect()}
+    later = {(r.user_id, r.product_id) for r in purchases.where(F.col("event_time") >= cut).collect() if r.user_id in found} - bought
+    offered = {(u, p) for u, places in found.items() for p in places.values()}
+    active = {r.product_id for r in catalog.where("is_active").collect()}
+    assert not offered & bought and {p for _, p in offered} <= active
+    buyers = {}
+    for _, p in bought:
+        buyers[p] = buyers.get(p, 0) + (p in active)
+    best = sorted(buyers, key=lambda p: (-buyers[p], p))[:10]
+    assert len(offered & later) >= sum(p in best for _, p in later) > 100
+
+
+def test_recommendations_follow_interest_where_it_tells(spark):
+    """Made-up shop: everyone looks at the products of one category in spring and buys them in summer."""
+    rows = []
+    for user in range(120):
+        own = range(10 * (user % 3), 10 * (user % 3) + 10)
+        rows += [(user, p, "view_product", "2025-03-01") for p in own]
+        rows += [(user, own[(user + n) % 10], "purchase", "2025-07-01") for n in range(4)]
+    events = spark.createDataFrame(rows, "user_id long, product_id long, event_type string, day string").withColumn("event_time", F.col("day").cast("timestamp_ntz"))
+    catalog = spark.range(30).select(F.col("id").alias("product_id"), F.floor(F.col("id") / 10).cast("string").alias("product_category"), F.lit(True).alias("is_active"))
+    found = recommendations.product_recommendations(events, catalog, top=6).collect()
+    assert len(found) == 6 * 120 and all(r.product_id // 10 == r.user_id % 3 for r in found)
+    assert recommendations.product_recommendations(events.limit(0), catalog).count() == 0
