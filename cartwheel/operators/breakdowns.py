@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from cartwheel.functions import duck
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import exact_mean, money, pct, round_ratio
-from cartwheel.functions.time import ntz_micros
+from cartwheel.functions.time import month_start, ntz_micros
 from cartwheel.sources.scratch import stored
 
 
@@ -498,3 +498,30 @@ FROM c WHERE purchases > 0 GROUP BY 1, 2
 UNION ALL
 SELECT 'last_touch', l, count(DISTINCT user_id), coalesce(sum(revenue), 0)::DECIMAL(38,2) FROM c WHERE purchases > 0 GROUP BY 1, 2
 """
+
+
+def dashboard_cube(events: DataFrame) -> DataFrame:
+    """Events, users, sessions, purchases and revenue for every combination of month, channel, device and tier, with all subtotals.
+
+    `merged` adds 8, 4, 2 and 1 for the month, channel, device and tier that a row
+    does not split by, and so tells a subtotal from a missing label. The events are
+    added up per session of a user before the sixteen groupings multiply the rows.
+    """
+    purchase = is_purchase(F.col("event_type"))
+    labels = ["month", "channel", "device_type", "membership_type"]
+    per_session = events.withColumn("month", month_start(F.col("event_time"))).groupBy(*labels, "user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(purchase).alias("purchases"), F.sum(F.when(purchase, F.col("sales_amount"))).alias("revenue"))
+    return per_session.cube(*labels).agg(
+        F.grouping_id().cast("int").alias("merged"), F.sum("events").alias("events"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("session_id").alias("sessions"), F.sum("purchases").alias("purchases"), money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
+    ).where(F.col("events") > 0).select("merged", *labels, "events", "users", "sessions", "purchases", "revenue")
+
+
+DASHBOARD_CUBE_SQL = """
+SELECT grouping_id(month, channel, device_type, membership_type)::INTEGER AS merged, month, channel, device_type, membership_type,
+       count(*) AS events, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(sales_amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(38,2) AS revenue
+FROM (SELECT *, date_trunc('month', event_time)::DATE AS month FROM user_events)
+GROUP BY CUBE (month, channel, device_type, membership_type) HAVING count(*) > 0
+"""

@@ -7,13 +7,13 @@ exact NTILE of `ranking`, never a single-partition window over all users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import duck
 from cartwheel.functions.labels import SPEND_LABELS, is_purchase
 from cartwheel.functions.numeric import exact_mean, money, pct
-from cartwheel.functions.time import day_text, months_index
+from cartwheel.functions.time import day_text, month_start, months_index
 from cartwheel.operators.ranking import equal_count_buckets
 
 
@@ -239,3 +239,41 @@ def ltv_prediction(events: DataFrame, horizon_months: int = 12, prior_months: in
         "tenure_months",
         F.round(rate * horizon_months, 2).alias("predicted_ltv"),
     )
+
+
+def user_growth_accounting(events: DataFrame) -> DataFrame:
+    """Per month: active users, split into new, retained and returned ones, and users lost since the month before.
+
+    Events shrink to one row per user and month first; a user's months are then
+    compared with their neighbours. Months without any active user are included.
+    """
+    rows = events.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    active = rows.select("user_id", month_start(F.col("event_time")).alias("month")).distinct()
+    of_user = Window.partitionBy("user_id").orderBy("month")
+    seen = active.select("month", F.lag("month").over(of_user).alias("before"), F.lead("month").over(of_user).alias("after"))
+    following = F.add_months("month", 1)
+    stayed = F.col("before") == F.add_months("month", -1)
+    one = F.struct(F.col("month"), F.when(F.col("before").isNull(), "new").when(stayed, "retained").otherwise("returned").alias("kind"))
+    gone = F.when(F.col("after").isNull() | (F.col("after") > following), F.struct(following.alias("month"), F.lit("lost").alias("kind")))
+    counted = seen.select(F.explode(F.array_compact(F.array(one, gone))).alias("c")).groupBy("c.month").agg(
+        *[F.count_if(F.col("c.kind") == kind).alias(f"{kind}_users") for kind in ("new", "retained", "returned", "lost")])
+    calendar = active.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = calendar.join(counted, "month", "left").fillna(0)
+    return filled.select(
+        "month", (F.col("new_users") + F.col("retained_users") + F.col("returned_users")).alias("active_users"),
+        "new_users", "retained_users", "returned_users", "lost_users").orderBy("month")
+
+
+USER_GROWTH_ACCOUNTING_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', event_time)::DATE AS month FROM user_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+m AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM a)
+SELECT month, (SELECT count(*) FROM a WHERE a.month = m.month) AS active_users,
+  (SELECT count(*) FROM a WHERE a.month = m.month AND user_id NOT IN (SELECT user_id FROM a b WHERE b.month < m.month)) AS new_users,
+  (SELECT count(*) FROM a WHERE a.month = m.month AND user_id IN (SELECT user_id FROM a b WHERE b.month = m.month - INTERVAL 1 MONTH)) AS retained_users,
+  (SELECT count(*) FROM a WHERE a.month = m.month AND user_id IN (SELECT user_id FROM a b WHERE b.month < m.month)
+     AND user_id NOT IN (SELECT user_id FROM a b WHERE b.month = m.month - INTERVAL 1 MONTH)) AS returned_users,
+  (SELECT count(*) FROM a WHERE a.month = m.month - INTERVAL 1 MONTH AND user_id NOT IN (SELECT user_id FROM a b WHERE b.month = m.month)) AS lost_users
+FROM m
+"""

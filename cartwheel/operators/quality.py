@@ -6,9 +6,10 @@ so a row is judged identically wherever it is read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.functions.labels import VALID_EVENT_TYPES, normalized_event_type
 from cartwheel.sources.tables import CLEAN_EVENT_COLUMNS, USER_EVENTS_SCHEMA
@@ -111,58 +112,22 @@ WHERE reason IS NOT NULL GROUP BY reason
 """
 
 
-def _comparable_text(col: str, dtype: T.DataType) -> Column:
-    """A string that is equal for two values exactly when the values are equal, in any time zone."""
-    c = F.col(col)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("string")
-    return c.cast("string")
-
-
 def event_quality_report(events: DataFrame) -> DataFrame:
     """Per column of the raw table: total rows, null rows and exact distinct non-null values.
 
-    Null counts come from one global aggregate (one row, so every column is
-    reported even for an empty table). Distinct counts unpivot the columns to
-    (column_name, value) and count distinct pairs, which Spark combines per task
-    before the shuffle.
+    Each column has an aggregate of its own, whose scan reads that column alone, so
+    the table is read once in all. An empty table gives a row of zeros per column.
     """
-    fields = [f for f in events.schema.fields]
-    counts = events.agg(
-        F.count(F.lit(1)).alias("_total"), *[F.count(F.col(f.name)).alias(f.name) for f in fields]
-    )
-    stacked = counts.select(
-        F.col("_total").alias("total_rows"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("non_null"))
-                    for f in fields
-                ]
-            )
-        ).alias("c"),
-    ).select(
-        "c.column_name", "total_rows", (F.col("total_rows") - F.col("c.non_null")).alias("null_rows")
-    )
-    values = events.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), _comparable_text(f.name, f.dataType).alias("value"))
-                    for f in fields
-                ]
-            )
-        ).alias("c")
-    ).select("c.column_name", "c.value")
-    distinct = values.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count_distinct("value").alias("distinct_values")
-    )
-    return stacked.join(distinct, "column_name", "left").select(
-        "column_name",
-        "total_rows",
-        "null_rows",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-    )
+    counted = [
+        events.agg(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("total_rows"),
+            (F.count(F.lit(1)) - F.count(c)).alias("null_rows"),
+            F.count_distinct(c).alias("distinct_values"),
+        )
+        for c in events.columns
+    ]
+    return reduce(DataFrame.union, counted)
 
 
 EVENT_QUALITY_REPORT_SQL = " UNION ALL ".join(

@@ -396,3 +396,12 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.product_recommendations(_ev(spark, data_dir), read_product_catalog(spark, data_dir))
+
+
+# Growth and dashboards
+def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.user_growth_accounting(_ev(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.dashboard_cube(_ev(spark, data_dir))
