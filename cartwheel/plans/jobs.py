@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
-from cartwheel.operators import profiles, quality, spelling
+from cartwheel.operators import identity, profiles, quality, spelling
 from cartwheel.plans import tables
 from cartwheel.sources.scratch import scratch_path, stored
 from cartwheel.sources.tables import (
@@ -360,6 +360,13 @@ def standardise_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardise_labels(read_user_events(spark, data_dir), f"{root}/user_events", f"{root}/labels")
 
 
+def repair_event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write `user_events` with missing user and session ids filled where they are certain; return the ids of every row."""
+    path = scratch_path(spark, "repaired-events")
+    identity.with_repaired_identity(read_user_events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("event_id", "event_time", "ingested_at", "user_id", "session_id", "user_filled", "session_filled")
+
+
 def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run every analysis over the tables in `data_dir` and write each result as its own table.
 

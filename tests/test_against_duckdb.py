@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows
 
 OPERATOR_MODULES = [
     importlib.import_module(f"cartwheel.operators.{m}")
-    for m in ("profile", "breakdowns", "funnels", "timeseries", "customers", "experiments", "sessions", "baskets", "spelling", "quality", "profiles")
+    for m in ("profile", "breakdowns", "funnels", "timeseries", "customers", "experiments", "sessions", "baskets", "spelling", "identity", "quality", "profiles")
 ] + [jobs, stream_jobs, stream_sessions]
 
 
