@@ -9,6 +9,7 @@ return the table it wrote.
 from __future__ import annotations
 
 import json
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.labels import is_purchase
 from cartwheel.functions.numeric import money
-from cartwheel.operators import identity, profiles, quality, spelling
+from cartwheel.operators import identity, profiles, pseudonyms, quality, spelling
 from cartwheel.plans import tables
 from cartwheel.sources.scratch import scratch_path, stored
 from cartwheel.sources.tables import (
@@ -367,6 +368,13 @@ def repair_event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("event_id", "event_time", "ingested_at", "user_id", "session_id", "user_filled", "session_filled")
 
 
+def pseudonymised_event_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Write `user_events` for outside readers and return it. Without a `secret` each export has pseudonyms of its own."""
+    path = scratch_path(spark, "event-export")
+    pseudonyms.pseudonymised_events(read_user_events(spark, data_dir), secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_all_analyses(spark: SparkSession, data_dir: str, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Run every analysis over the tables in `data_dir` and write each result as its own table.
 
