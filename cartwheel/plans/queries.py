@@ -16,6 +16,7 @@ from cartwheel.operators import (
     breakdowns,
     churn,
     customers,
+    demand,
     experiments,
     funnels,
     profile,
@@ -405,3 +406,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.dashboard_cube(_ev(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(_ev(spark, data_dir), read_product_catalog(spark, data_dir))

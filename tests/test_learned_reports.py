@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import baskets, churn, recommendations, spelling
+from cartwheel.operators import baskets, churn, demand, recommendations, spelling
 from cartwheel.plans import jobs
 from cartwheel.sources.tables import read_product_catalog, read_user_events
 from tests.conftest import DATA_ROOT
@@ -107,3 +107,29 @@ def test_recommendations_follow_interest_where_it_tells(spark):
     found = recommendations.product_recommendations(events, catalog, top=6).collect()
     assert len(found) == 6 * 120 and all(r.product_id // 10 == r.user_id % 3 for r in found)
     assert recommendations.product_recommendations(events.limit(0), catalog).count() == 0
+
+
+def test_demand_is_forecast_better_than_by_the_last_month(spark):
+    folder = str(DATA_ROOT / "sf0.1")
+    events, catalog = read_user_events(spark, folder), read_product_catalog(spark, folder)
+    rows = demand.product_demand_forecast(events, catalog).collect()
+    bought = events.where("event_type = 'purchase' AND product_id IS NOT NULL AND event_time IS NOT NULL").select("product_id", "event_id", "event_time").collect()
+
+    def units(first, days):
+        found = {}
+        for r in bought:
+            if first <= r.event_time < first + dt.timedelta(days=days):
+                found.setdefault(r.product_id, set()).add(r.event_id)
+        return {p: len(ids) for p, ids in found.items()}
+
+    cutoff = dt.datetime(2025, 12, 1)
+    actual, month = units(cutoff, 30), units(cutoff - dt.timedelta(days=30), 30)
+    active = {r.product_id for r in catalog.where("is_active").collect()}
+    assert {r.product_id: r.actual_units for r in rows} == {p: actual.get(p, 0) for p in active} and len(rows) == len(active)
+    assert all(r.forecast_units >= 0 for r in rows) and sum(r.actual_units for r in rows) > 200
+    error = sum((r.forecast_units - r.actual_units) ** 2 for r in rows)
+    assert error <= 0.6 * sum((month.get(r.product_id, 0) - r.actual_units) ** 2 for r in rows)
+    past = events.where(F.col("event_time") < F.lit("2025-12-01").cast("timestamp_ntz"))
+    alone = {r.product_id: r.forecast_units for r in demand.product_demand_forecast(past, catalog).collect()}
+    assert alone == {r.product_id: r.forecast_units for r in rows}
+    assert {r.forecast_units for r in demand.product_demand_forecast(events.limit(0), catalog).collect()} == {0.0}
