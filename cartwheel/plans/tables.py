@@ -51,6 +51,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):

@@ -24,6 +24,7 @@ under the session's checkpoint folder and return the final table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,15 +38,17 @@ from cartwheel.operators import quality
 from cartwheel.plans import tables
 from cartwheel.plans.jobs import read_clean_table
 from cartwheel.sources.scratch import scratch_path
-from cartwheel.sources.tables import CLEAN_EVENT_COLUMNS, USER_EVENTS_SCHEMA
+from cartwheel.sources.tables import CLEAN_EVENT_COLUMNS, USER_EVENTS_SCHEMA, table_path
 
 LATENESS_DAYS = 2
 WATERMARK_DELAY = "3 days"
 SESSION_GAP_MINUTES = 30
 _DAY_MICROS = 86_400_000_000
 
-#: Files, and writing tasks, of a staged micro-batch. Raise it with the size of the batches.
+#: Files, and writing tasks, of a staged micro-batch, at least; `feed_files` gives larger inputs more.
 FEED_FILES = 16
+#: Input bytes for each file of a staged micro-batch.
+FEED_FILE_BYTES = 32 * 2**20
 
 
 def read_event_stream(
@@ -71,6 +74,11 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.withWatermark("et", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["event_id"])
 
 
+def feed_files(spark: SparkSession, source: str) -> int:
+    """Files to stage a micro-batch in that may hold everything in `source`, a file or a folder."""
+    return max(FEED_FILES, math.ceil(tables.size(spark, source) / FEED_FILE_BYTES))
+
+
 def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, available_now: bool = True, files: int = FEED_FILES):
     """Write the on-time rows of each micro-batch, one row per event id, to `feed_path`.
 
@@ -78,8 +86,8 @@ def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, avail
     first inside a micro-batch. This step resolves copies inside each batch
     the way the batch ingest does (earliest `ingested_at`, ties by row
     content). Every batch becomes `files` files, dealt by event id and written by
-    as many tasks; a row without any value keeps each file from being left out. The
-    aggregates read that many files per trigger, so they see one whole batch
+    a task of its own each; a row without any value keeps each file from being left out.
+    Choose `files` for the largest batch, so that no task has much to write. The aggregates read that many files per trigger, so they see one whole batch
     at a time, in ingestion order, and at most one copy per batch. A batch that a
     restart delivers again is already there.
     """
@@ -88,9 +96,10 @@ def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, avail
         folder = f"{feed_path}/b{batch_id:012d}"
         if tables.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             return
-        first = quality.first_delivery(on_time(batch).drop("et")).withColumn("file", F.pmod(F.xxhash64("event_id"), F.lit(files)))
-        fill = batch.sparkSession.range(files).select(F.col("id").alias("file"))
-        dealt = first.unionByName(fill, allowMissingColumns=True).repartition(files, "file")
+        file = F.pmod(F.xxhash64("event_id"), F.lit(files)).cast("int")
+        first = quality.first_delivery(on_time(batch).drop("et")).withColumn("file", file)
+        fill = batch.sparkSession.range(files).select(F.col("id").cast("int").alias("file"))
+        dealt = first.unionByName(fill, allowMissingColumns=True).repartitionById(files, F.col("file"))
         dealt.write.mode("overwrite").partitionBy("file").parquet(folder)
 
     return run_stream(events, write, checkpoint, "append", available_now)
@@ -355,9 +364,10 @@ def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    stage_on_time_feed(event_stream_of(spark, data_dir), f"{root}/feed", f"{root}/feed-checkpoint")
+    files = feed_files(spark, table_path(data_dir, "user_events"))
+    stage_on_time_feed(event_stream_of(spark, data_dir), f"{root}/feed", f"{root}/feed-checkpoint", files=files)
     tables.make_dirs(spark, f"{root}/feed")
-    return read_on_time_feed(spark, f"{root}/feed")
+    return read_on_time_feed(spark, f"{root}/feed", files)
 
 
 def streaming_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ independence, restarts, and agreement between streaming and batch results."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,3 +253,18 @@ def test_erasure_stopped_anywhere_ends_in_the_same_table(spark, odd, scratch, mo
     report = jobs.erase_users(spark, clean, updates, f"{scratch}/removed")
     assert _rows(jobs.read_clean_table(spark, clean)) == expected
     assert sum(r.removed_rows for r in report.collect()) == removed > 0
+
+
+def test_each_file_of_the_feed_is_written_by_a_task_of_its_own(spark, odd, scratch):
+    streams.stage_on_time_feed(streams.event_stream_of(spark, odd), f"{scratch}/feed", f"{scratch}/checkpoint", files=24)
+    tasks = [path.name.split("-")[1] for path in Path(scratch).glob("feed/*/file=*/part-*")]
+    assert len(tasks) == len(set(tasks)) == 24
+
+
+@pytest.mark.parametrize("query", ["streaming_hourly_revenue"])
+def test_a_larger_table_is_staged_in_more_files(spark, odd, scratch, monkeypatch, query):
+    expected = _rows(getattr(streams, query)(spark, odd))
+    monkeypatch.setattr(streams, "FEED_FILE_BYTES", Path(odd, "user_events.parquet").stat().st_size / 40, raising=False)
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{scratch}/{name}")
+    assert _rows(getattr(streams, query)(spark, odd)) == expected
+    assert len(list(Path(scratch).glob("*/feed/*/file=*"))) == 40
