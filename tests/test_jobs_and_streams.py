@@ -261,7 +261,7 @@ def test_each_file_of_the_feed_is_written_by_a_task_of_its_own(spark, odd, scrat
     assert len(tasks) == len(set(tasks)) == 24
 
 
-@pytest.mark.parametrize("query", ["streaming_hourly_revenue", "streaming_session_windows"])
+@pytest.mark.parametrize("query", ["streaming_hourly_revenue", "streaming_session_windows", "streaming_daily_event_counts"])
 def test_a_larger_table_is_staged_in_more_files(spark, odd, scratch, monkeypatch, query):
     expected = _rows(getattr(streams, query)(spark, odd))
     monkeypatch.setattr(streams, "FEED_FILE_BYTES", Path(odd, "user_events.parquet").stat().st_size / 40, raising=False)
