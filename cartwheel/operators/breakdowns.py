@@ -8,6 +8,9 @@ events are read once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,7 +22,6 @@ from cartwheel.functions.time import month_start, ntz_micros
 from cartwheel.sources.scratch import stored
 
 
-
 def _sales_total():
     """Exact sum of sales_amount (nulls skipped), null when there is none."""
     return money(F.sum(F.col("sales_amount")))
@@ -500,21 +502,47 @@ SELECT 'last_touch', l, count(DISTINCT user_id), coalesce(sum(revenue), 0)::DECI
 """
 
 
+#: Rows of one task whose sixteen groupings are held in memory together.
+CUBE_ROWS_PER_TASK = 2**16
+
+
+def _every_grouping(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each row once for every subset of `labels`; `merged` has a bit for each label left out, the last label's being 1."""
+    groupings = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(labels) - 1))).alias("merged"))
+    bits = {c: 2**i for i, c in enumerate(reversed(labels))}
+    return groupings.withColumns({c: F.when(F.col("merged").bitwiseAND(bit) == 0, F.col(c)) for c, bit in bits.items()})
+
+
 def dashboard_cube(events: DataFrame) -> DataFrame:
     """Events, users, sessions, purchases and revenue for every combination of month, channel, device and tier, with all subtotals.
 
     `merged` adds 8, 4, 2 and 1 for the month, channel, device and tier that a row
     does not split by, and so tells a subtotal from a missing label. The events are
     added up per session of a user before the sixteen groupings multiply the rows.
+
+    To count distinct users, all rows of a user go to one task, which finds the groups
+    the user belongs to; the tasks' counts then add up. The number of tasks follows the
+    number of rows, so none holds more groupings in memory as the table grows. Sessions
+    are counted in the same way.
     """
     purchase = is_purchase(F.col("event_type"))
     labels = ["month", "channel", "device_type", "membership_type"]
-    per_session = events.withColumn("month", month_start(F.col("event_time"))).groupBy(*labels, "user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(purchase).alias("purchases"), F.sum(F.when(purchase, F.col("sales_amount"))).alias("revenue"))
-    return per_session.cube(*labels).agg(
-        F.grouping_id().cast("int").alias("merged"), F.sum("events").alias("events"), F.count_distinct("user_id").alias("users"),
-        F.count_distinct("session_id").alias("sessions"), F.sum("purchases").alias("purchases"), money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
-    ).where(F.col("events") > 0).select("merged", *labels, "events", "users", "sessions", "purchases", "revenue")
+    per_session = stored(
+        events.withColumn("month", month_start(F.col("event_time"))).groupBy(*labels, "user_id", "session_id").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if(purchase).alias("purchases"), F.sum(F.when(purchase, F.col("sales_amount"))).alias("revenue")),
+        "session-labels",
+    )
+    tasks = per_session.count() // CUBE_ROWS_PER_TASK + 1
+
+    def distinct(member: str, name: str) -> DataFrame:
+        members = per_session.where(F.col(member).isNotNull()).select(*labels, member).distinct().repartition(tasks, member)
+        return _every_grouping(members, labels).distinct().groupBy("merged", *labels).agg(F.count(F.lit(1)).alias(name))
+
+    added = per_session.groupBy(*labels).agg(*[F.sum(c).alias(c) for c in ("events", "purchases", "revenue")])
+    parts = [_every_grouping(added, labels), distinct("user_id", "users"), distinct("session_id", "sessions")]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("events", "users", "sessions", "purchases", "revenue")}
+    return rows.groupBy("merged", *labels).agg(*[(money(t) if c == "revenue" else t).alias(c) for c, t in total.items()])
 
 
 DASHBOARD_CUBE_SQL = """
