@@ -8,6 +8,9 @@ import math
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
+
+from cartwheel.sources.tables import USER_EVENTS_SCHEMA
 
 TABLES = ("user_events", "user_profile_updates", "product_catalog")
 
@@ -57,3 +60,18 @@ def assert_same_rows(spark_df, data_dir: str, sql: str):
         missing = list((b - a).elements())[:5]
         extra = list((a - b).elements())[:5]
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
+
+
+def made_up_events(spark, rows: int = 3_000):
+    """Events made up for a test: 100 users, a session an hour, every tenth event a purchase, every 50th delivered twice."""
+    i = F.col("id")
+    day = F.timestamp_seconds(F.lit(1_717_200_000) + i * 600)
+    values = {
+        "event_id": i.cast("string"), "user_id": i % 100, "session_id": (i / 6).cast("int").cast("string"), "event_time": day.cast("timestamp_ntz"),
+        "event_type": F.when(i % 10 == 0, "purchase").otherwise("view_product"), "sales_amount": (i % 7).cast("decimal(18,2)"),
+        "channel": F.when(i % 3 > 0, (i % 3).cast("string")), "device_type": (i % 4).cast("string"), "membership_type": (i % 2).cast("string"), "ingested_at": day,
+    }
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_EVENTS_SCHEMA.fields]
+    events = spark.range(0, rows, 1, 2).select(*columns)
+    again = events.where("event_id % 50 = 0").withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 HOUR"))
+    return events.unionByName(again)

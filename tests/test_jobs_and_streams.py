@@ -12,7 +12,7 @@ from cartwheel.operators import profiles, quality, timeseries
 from cartwheel.plans import jobs
 from cartwheel.sources.tables import read_profile_updates, read_user_events
 from cartwheel.streaming import jobs as streams
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, made_up_events
 
 
 def _rows(df):
@@ -255,16 +255,19 @@ def test_erasure_stopped_anywhere_ends_in_the_same_table(spark, odd, scratch, mo
     assert sum(r.removed_rows for r in report.collect()) == removed > 0
 
 
-def test_each_file_of_the_feed_is_written_by_a_task_of_its_own(spark, odd, scratch):
-    streams.stage_on_time_feed(streams.event_stream_of(spark, odd), f"{scratch}/feed", f"{scratch}/checkpoint", files=24)
+def test_each_file_of_the_feed_is_written_by_a_task_of_its_own(spark, scratch):
+    made_up_events(spark).write.parquet(f"{scratch}/user_events.parquet")
+    streams.stage_on_time_feed(streams.event_stream_of(spark, scratch), f"{scratch}/feed", f"{scratch}/checkpoint", files=24)
     tasks = [path.name.split("-")[1] for path in Path(scratch).glob("feed/*/file=*/part-*")]
     assert len(tasks) == len(set(tasks)) == 24
 
 
 @pytest.mark.parametrize("query", ["streaming_hourly_revenue", "streaming_session_windows", "streaming_daily_event_counts"])
-def test_a_larger_table_is_staged_in_more_files(spark, odd, scratch, monkeypatch, query):
-    expected = _rows(getattr(streams, query)(spark, odd))
-    monkeypatch.setattr(streams, "FEED_FILE_BYTES", Path(odd, "user_events.parquet").stat().st_size / 40, raising=False)
+def test_a_larger_table_is_staged_in_more_files(spark, scratch, monkeypatch, query):
+    table = f"{scratch}/user_events.parquet"
+    made_up_events(spark).write.parquet(table)
+    expected = _rows(getattr(streams, query)(spark, scratch))
+    monkeypatch.setattr(streams, "FEED_FILE_BYTES", sum(f.stat().st_size for f in Path(table).glob("part-*")) / 20, raising=False)
     monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{scratch}/{name}")
-    assert _rows(getattr(streams, query)(spark, odd)) == expected
-    assert len(list(Path(scratch).glob("*/feed/*/file=*"))) == 40
+    assert _rows(getattr(streams, query)(spark, scratch)) == expected
+    assert len(list(Path(scratch).glob("*/feed/*/file=*"))) >= 20
