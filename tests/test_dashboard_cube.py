@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 
 from cartwheel.operators import breakdowns
-from cartwheel.sources.tables import read_user_events
+from tests.helpers import made_up_events
 
 
-def test_cube_uses_more_tasks_for_more_rows(spark, odd, monkeypatch):
-    events = read_user_events(spark, odd)
+def test_cube_uses_more_tasks_for_more_rows(spark, monkeypatch):
+    events = made_up_events(spark)
     expected = breakdowns.dashboard_cube(events).collect()
-    monkeypatch.setattr(breakdowns, "CUBE_ROWS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr(breakdowns, "CUBE_ROWS_PER_TASK", 500, raising=False)
     cube = breakdowns.dashboard_cube(events)
     plan = cube._jdf.queryExecution().optimizedPlan().toString()
     tasks = {int(n) for n in re.findall(r"RepartitionByExpression \[\w+#\d+L?\], (\d+)", plan)}
