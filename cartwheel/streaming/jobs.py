@@ -47,8 +47,9 @@ _DAY_MICROS = 86_400_000_000
 
 #: Files, and writing tasks, of a staged micro-batch, at least; `feed_files` gives larger inputs more.
 FEED_FILES = 16
-#: Input bytes for each file of a staged micro-batch.
+#: Input bytes and rows for each file of a staged micro-batch, at most.
 FEED_FILE_BYTES = 32 * 2**20
+FEED_FILE_ROWS = 250_000
 
 
 def read_event_stream(
@@ -75,8 +76,12 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, source: str) -> int:
-    """Files to stage a micro-batch in that may hold everything in `source`, a file or a folder."""
-    return max(FEED_FILES, math.ceil(tables.size(spark, source) / FEED_FILE_BYTES))
+    """Files to stage a micro-batch in that may hold everything in `source`, a file or a folder.
+
+    Rows count too, since a table that compresses well has few bytes for its rows.
+    """
+    rows = spark.read.schema(USER_EVENTS_SCHEMA).parquet(source).count()
+    return max(FEED_FILES, math.ceil(tables.size(spark, source) / FEED_FILE_BYTES), math.ceil(rows / FEED_FILE_ROWS))
 
 
 def stage_on_time_feed(events: DataFrame, feed_path: str, checkpoint: str, available_now: bool = True, files: int = FEED_FILES):

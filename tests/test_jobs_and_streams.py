@@ -271,3 +271,14 @@ def test_a_larger_table_is_staged_in_more_files(spark, scratch, monkeypatch, que
     monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{scratch}/{name}")
     assert _rows(getattr(streams, query)(spark, scratch)) == expected
     assert len(list(Path(scratch).glob("*/feed/*/file=*"))) >= 20
+
+
+@pytest.mark.parametrize("query", ["streaming_session_windows"])
+def test_a_table_that_compresses_well_is_staged_in_more_files(spark, scratch, monkeypatch, query):
+    events = made_up_events(spark)
+    events.write.parquet(f"{scratch}/user_events.parquet")
+    expected = _rows(getattr(streams, query)(spark, scratch))
+    monkeypatch.setattr(streams, "FEED_FILE_ROWS", events.count() / 20, raising=False)
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{scratch}/{name}")
+    assert _rows(getattr(streams, query)(spark, scratch)) == expected
+    assert len(list(Path(scratch).glob("*/feed/*/file=*"))) == 20
