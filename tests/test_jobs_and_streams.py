@@ -273,7 +273,7 @@ def test_a_larger_table_is_staged_in_more_files(spark, scratch, monkeypatch, que
     assert len(list(Path(scratch).glob("*/feed/*/file=*"))) >= 20
 
 
-@pytest.mark.parametrize("query", ["streaming_session_windows"])
+@pytest.mark.parametrize("query", ["streaming_session_windows", "streaming_daily_event_counts"])
 def test_a_table_that_compresses_well_is_staged_in_more_files(spark, scratch, monkeypatch, query):
     events = made_up_events(spark)
     events.write.parquet(f"{scratch}/user_events.parquet")
