@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.labels import VALID_EVENT_TYPES, normalized_event_type
+from cartwheel.sources.scratch import stored
 from cartwheel.sources.tables import CLEAN_EVENT_COLUMNS, USER_EVENTS_SCHEMA
 
 # Rejection reasons, in the order they are tested; a row gets the first that applies.
@@ -65,6 +66,26 @@ def first_delivery(rows: DataFrame, key: str = "event_id", order: str = "ingeste
     ).select(*rows.columns)
 
 
+#: Repeated ids, at most, that are sent to every executor, 8 bytes each.
+MAX_SENT_IDS = 4_000_000
+
+
+def first_delivery_of_few_copies(rows: DataFrame, key: str = "event_id") -> DataFrame:
+    """`first_delivery` for many rows that seldom repeat a key; it reads `rows` three times.
+
+    Only the keys' hashes are shuffled to find those that occur more than once.
+    Rows with such a hash are compared with each other, all others stay where
+    they are. If more hashes than `MAX_SENT_IDS` repeat, all rows are compared.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = stored(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"), "repeated-ids")
+    if repeated.count() > MAX_SENT_IDS:
+        return first_delivery(rows, key)
+    copies = hashed.join(F.broadcast(repeated), "_hash", "left_semi").select(*rows.columns)
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*rows.columns)
+    return single.unionByName(first_delivery(copies, key))
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """The clean event table: valid rows, one per event_id (its earliest delivery)."""
     return first_delivery(valid_rows(events))

@@ -61,7 +61,7 @@ def ingest_events(raw: DataFrame, clean_path: str, quarantine_path: str) -> Inge
     """
     quarantine = quality.quarantined_rows(raw).withColumn("quarantined_on", F.to_date("ingested_at"))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    write_clean_table(quality.clean_events(raw), clean_path)
+    write_clean_table(quality.first_delivery_of_few_copies(quality.valid_rows(raw)), clean_path)
     return IngestResult(clean_path, quarantine_path)
 
 

@@ -282,3 +282,19 @@ def test_a_table_that_compresses_well_is_staged_in_more_files(spark, scratch, mo
     monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{scratch}/{name}")
     assert _rows(getattr(streams, query)(spark, scratch)) == expected
     assert len(list(Path(scratch).glob("*/feed/*/file=*"))) == 20
+
+
+def test_ingest_compares_only_rows_whose_event_id_repeats(spark, scratch, monkeypatch):
+    raw, compared, first_delivery = made_up_events(spark), [], quality.first_delivery
+    expected = _rows(quality.clean_events(raw))
+
+    def watched(rows, *args):
+        compared.append(rows.count())
+        return first_delivery(rows, *args)
+
+    monkeypatch.setattr(quality, "first_delivery", watched)
+    for most in (quality.MAX_SENT_IDS, 59):
+        monkeypatch.setattr(quality, "MAX_SENT_IDS", most)
+        jobs.ingest_events(raw, f"{scratch}/clean", f"{scratch}/q")
+        assert _rows(jobs.read_clean_table(spark, f"{scratch}/clean")) == expected
+    assert compared == [120, 3060]
