@@ -75,17 +75,20 @@ def session_next_events(events: DataFrame, bucket_minutes: int = 60) -> DataFram
 
     Repeated deliveries count once. Neighbours are found within (session, hour)
     buckets; only the first and last event of a bucket meet those of the next
-    one, so that no task has to sort a very long session.
+    one, so that no task has to sort a very long session. The events are shuffled
+    once, by bucket, which also brings repeated deliveries together.
     """
     told = events.where("session_id IS NOT NULL AND event_time IS NOT NULL AND event_type IS NOT NULL")
     bucket = F.call_function("div", ntz_micros(F.col("event_time")), F.lit(bucket_minutes * 60_000_000))
-    once = told.select("session_id", bucket.alias("bucket"), "event_time", "event_id", "event_type").distinct()
-    order = F.struct("event_time", "event_id", "event_type")
-    inside = Window.partitionBy("session_id", "bucket").orderBy("event_time", "event_id", "event_type")
-    pairs = once.select("event_type", F.lead("event_type").over(inside).alias("next_event_type")).where("next_event_type IS NOT NULL")
-    edges = once.groupBy("session_id", "bucket").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-    following = F.lead("first.event_type").over(Window.partitionBy("session_id").orderBy("bucket"))
-    counted = pairs.union(edges.select("last.event_type", following)).groupBy("event_type", "next_event_type").agg(F.count(F.lit(1)).alias("transitions"))
+    once = told.select("session_id", bucket.alias("bucket"), "event_time", "event_id", "event_type").repartition("session_id", "bucket").distinct()
+    order = ["event_time", "event_id", "event_type"]
+    inside = Window.partitionBy("session_id", "bucket").orderBy(*order)
+    placed = once.select("*", F.lag("event_type").over(inside).alias("before"), F.lead("event_type").over(inside).alias("next_event_type"))
+    pairs = placed.where("next_event_type IS NOT NULL").select("event_type", "next_event_type")
+    edges = placed.where("before IS NULL OR next_event_type IS NULL").withColumn("ends_bucket", F.col("next_event_type").isNull())
+    following = F.lead("event_type").over(Window.partitionBy("session_id").orderBy("bucket", *order))
+    across = edges.select("event_type", following.alias("next_event_type"), "ends_bucket").where("ends_bucket").drop("ends_bucket")
+    counted = pairs.union(across).groupBy("event_type", "next_event_type").agg(F.count(F.lit(1)).alias("transitions"))
     total = F.sum("transitions").over(Window.partitionBy("event_type"))
     return counted.select("event_type", "next_event_type", "transitions", pct(F.col("transitions"), total).alias("share_pct"))
 

@@ -450,29 +450,38 @@ def channel_attribution(events: DataFrame, bucket_minutes: int = 60) -> DataFram
     'first_touch' or 'last_touch', users are distinct buyers, and revenue is 0 when
     no purchase has an amount.
 
-    The latest channel is carried forward within (user, hour) buckets and then from
-    bucket to bucket, so that a very active user is spread over many tasks.
+    The channels seen so far are carried forward within (user, hour) buckets and then
+    from bucket to bucket, so that a very active user is spread over many tasks. The
+    events are shuffled once; only purchases and the end of each bucket are kept.
     """
     purchase = is_purchase(F.col("event_type"))
     bucket = F.call_function("div", ntz_micros(F.col("event_time")), F.lit(bucket_minutes * 60_000_000))
-    moments = stored(
+    moments = (
         events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("user_id", bucket.alias("bucket"), "event_time")
+        .select("user_id", bucket.alias("bucket"), "event_time", "channel", "event_type", "sales_amount")
+        .repartition("user_id", "bucket")
+        .groupBy("user_id", "bucket", "event_time")
         .agg(
             F.min("channel").alias("least"), F.max("channel").alias("greatest"),
             F.count_if(purchase).alias("purchases"), F.sum(F.when(purchase, F.col("sales_amount"))).alias("revenue"),
-        ),
-        "user-moments",
+        )
     )
     touch = F.when(F.col("least").isNotNull(), F.struct("event_time", "least", "greatest"))
-    buckets = moments.groupBy("user_id", "bucket").agg(F.min(touch).alias("first"), F.max(touch).alias("last"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    seen = stored(
+        moments.select(
+            "user_id", "bucket", "purchases", "revenue", F.min(touch).over(so_far).alias("first_here"), F.max(touch).over(so_far).alias("last_here"),
+            F.lead("event_time").over(in_bucket).isNull().alias("ends_bucket"),
+        ).where("purchases > 0 OR ends_bucket"),
+        "channels-so-far",
+    )
     earlier = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     known = stored(
-        buckets.select("user_id", "bucket", F.min("first").over(earlier).alias("first_before"), F.max("last").over(earlier).alias("last_before")),
+        seen.where("ends_bucket").select(
+            "user_id", "bucket", F.min("first_here").over(earlier).alias("first_before"), F.max("last_here").over(earlier).alias("last_before")),
         "channels-before",
     )
-    so_far = Window.partitionBy("user_id", "bucket").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    seen = moments.select("*", F.min(touch).over(so_far).alias("first_here"), F.max(touch).over(so_far).alias("last_here"))
     credited = seen.where("purchases > 0").join(known, ["user_id", "bucket"]).select(
         "user_id", "revenue",
         F.explode(

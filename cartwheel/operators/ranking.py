@@ -18,26 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.sources.scratch import ensure_checkpoint_dir
+from cartwheel.sources.scratch import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add `rank_col` (1..N, a bigint) and `_total` (N) in the given total order.
 
-    `order` must be a total order: end it with a unique column.
+    `order` must be a total order: end it with a unique column. Without
+    `num_partitions`, adaptive execution merges small neighbouring ranges, so a
+    short table takes few tasks.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    n_parts = _partition_count(df, num_partitions)
-    ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    with_id = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    ranges = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    with_id = stored(ranges.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), "ranked-rows")
     pid = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     with_id = with_id.withColumn("_pid", pid).withColumn("_local", local)

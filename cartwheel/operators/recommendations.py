@@ -64,6 +64,10 @@ def product_recommendations(events: DataFrame, catalog: DataFrame, top: int = 10
     products that a user has seen, the best selling ones of each category that they
     have looked into, and the best selling ones of all. The last two lists have
     `2 * top` products each, as some are bought already.
+
+    Of the best sellers of all, a user can lack at most those that they bought. So
+    the one that many places after the first `top` has a score that every
+    recommendation reaches, and offers below it are dropped before they are compared.
     """
     active = catalog.where("is_active").select("product_id", "product_category")
     liked = {(r.kind, r.interest): r.times for r in preferences(events, active, days).collect()}  # ten rows at most
@@ -73,18 +77,27 @@ def product_recommendations(events: DataFrame, catalog: DataFrame, top: int = 10
         touched.where("bought").join(active, "product_id").groupBy("product_id", "product_category").agg(
             (F.count(F.lit(1)) / F.lit(users.count() or 1)).alias("popularity")), "popular-products")
 
-    def offer(rows: DataFrame, kind: str) -> DataFrame:
-        times = F.array(*[F.lit(float(liked.get((kind, n), 1.0))) for n in range(1, MOST_INTEREST + 1)])
-        return rows.select("user_id", "product_id", (F.col("popularity") * F.element_at(times, F.col("interest"))).alias("score"))
-
     best = F.row_number().over(Window.partitionBy("product_category").orderBy(F.desc("popularity"), "product_id"))
     best_of_category = popular.withColumn("place", best).where(F.col("place") <= 2 * top)
     best_of_all = popular.orderBy(F.desc("popularity"), "product_id").limit(2 * top).collect()
-    found = offer(touched.where("NOT bought").join(popular, "product_id"), "product").union(
-        offer(_category_interest(touched, active).join(best_of_category, "product_category"), "category"))
+    sellers: dict[int, float] = {}
+    for p in best_of_all:
+        sellers.setdefault(p.product_id, p.popularity)
+    enough = F.array(*[F.lit(score) for score in [*list(sellers.values())[top - 1:], 0.0]])
+    own = touched.where("bought").groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("own"))
+    place = F.least(F.coalesce("own", F.lit(0)) + 1, F.size(enough))
+    users = stored(users.join(own, "user_id", "left").select("user_id", F.element_at(enough, place).alias("enough")), "scores-to-reach")
+
+    def offer(rows: DataFrame, kind: str) -> DataFrame:
+        times = F.array(*[F.lit(float(liked.get((kind, n), 1.0))) for n in range(1, MOST_INTEREST + 1)])
+        score = F.col("popularity") * F.element_at(times, F.col("interest"))
+        return rows.where(score >= F.col("enough")).select("user_id", "product_id", score.alias("score"))
+
+    found = offer(touched.where("NOT bought").join(users, "user_id").join(popular, "product_id"), "product").union(
+        offer(_category_interest(touched, active).join(users, "user_id").join(best_of_category, "product_category"), "category"))
     if best_of_all:
         offers = F.array(*[F.struct(F.lit(p.product_id).alias("product_id"), F.lit(p.popularity).alias("score")) for p in best_of_all])
-        found = found.union(users.select("user_id", F.inline(offers)))
+        found = found.union(users.select("user_id", "enough", F.inline(offers)).where("score >= enough").drop("enough"))
     rated = found.groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
     fresh = rated.join(touched.where("bought"), ["user_id", "product_id"], "left_anti")
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))

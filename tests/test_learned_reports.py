@@ -109,6 +109,17 @@ def test_recommendations_follow_interest_where_it_tells(spark):
     assert recommendations.product_recommendations(events.limit(0), catalog).count() == 0
 
 
+def test_recommendations_skip_what_a_user_bought(spark):
+    """Made-up shop: users bought the zero to seven best selling products, and nothing else tells them apart."""
+    rows = [(user, p, "purchase") for user in range(40) for p in range(user % 8)] + [(user, None, "login") for user in range(40)]
+    events = spark.createDataFrame(rows, "user_id long, product_id long, event_type string").withColumn("event_time", F.lit("2025-07-01").cast("timestamp_ntz"))
+    catalog = spark.range(30).select(F.col("id").alias("product_id"), F.lit("all").alias("product_category"), F.lit(True).alias("is_active"))
+    found = {user: [] for user in range(40)}
+    for r in recommendations.product_recommendations(events, catalog, top=3).orderBy("user_id", "position").collect():
+        found[r.user_id].append(r.product_id)
+    assert found == {user: list(range(6))[user % 8:][:3] for user in range(40)}
+
+
 def test_demand_is_forecast_better_than_by_the_last_month(spark):
     folder = str(DATA_ROOT / "sf0.1")
     events, catalog = read_user_events(spark, folder), read_product_catalog(spark, folder)

@@ -118,6 +118,12 @@ def test_equal_count_buckets_empty(spark):
     assert ranking.equal_count_buckets(df, [F.col("metric"), F.col("id")], 3, "b").count() == 0
 
 
+def test_a_short_table_is_ranked_in_one_range(spark):
+    ranked = ranking.global_rank(spark.range(500, numPartitions=4), [F.col("id").desc()])
+    assert {r.id: r.rank for r in ranked.collect()} == {i: 500 - i for i in range(500)}
+    assert len(ranked.inputFiles()) == 1
+
+
 def test_rfm_scores_repartitioning_changes_nothing(spark, sf001):
     events = read_user_events(spark, sf001)
     a = {tuple(r) for r in customers.rfm_scores(events).collect()}
